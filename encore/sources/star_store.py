@@ -43,3 +43,36 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a stored table back with its declared schema (partition columns recovered)."""
     schema = schemas.STORED_SCHEMAS[table]
     return spark.read.schema(schema).parquet(table_path(root, table))
+
+
+def publish_version(df: DataFrame, root: str, table: str, version: str) -> str:
+    """Store a complete new version of ``table`` and return its folder.
+
+    The version folder becomes visible only when its write job commits, so
+    readers of the newest committed version never see a half-written table;
+    older versions stay until the caller retires them.
+    """
+    path = f"{table_path(root, table)}/_versions/{version}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def append_table(df: DataFrame, root: str, table: str) -> int:
+    """Append ``df`` to ``table`` (same partitioning); returns the number of rows appended."""
+    parts = schemas.STAR_LAYOUT[table][1]
+    obs = Observation(f"append_{table}")
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = counted.write.mode("append")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(table_path(root, table))
+    return int(obs.get["rows"])
+
+
+def replace_from_itself(df: DataFrame, root: str, table: str) -> int:
+    """Replace ``table`` with ``df`` when ``df`` is computed from that same table.
+
+    The new content is checkpointed to the shared checkpoint folder first, so
+    the overwrite no longer depends on the files it replaces.
+    """
+    return write_table(df.checkpoint(eager=True), root, table)
