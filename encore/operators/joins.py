@@ -47,17 +47,22 @@ def left_join(
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salt_buckets: int = 64,
     hot_share: float = 0.001,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left.l1 = right.r1 AND ...`` (NULL never matches).
 
     The result has every column of ``left`` followed by every column of ``right``
     (right columns must not clash with left ones).  Row multiplicity is exact:
     a left row matching m right rows gives m rows, or one NULL-padded row.
+    ``broadcast`` passes a decision the caller already measured (for example
+    once before an iterative loop over same-sized tables).
     """
-    # The small side is persisted so that measuring it also materialises it
-    # for the join, instead of computing it twice.
-    right = right.persist(StorageLevel.MEMORY_AND_DISK)
-    if fits_broadcast(right, max_broadcast_bytes):
+    if broadcast is None:
+        # The small side is persisted so that measuring it also materialises
+        # it for the join, instead of computing it twice.
+        right = right.persist(StorageLevel.MEMORY_AND_DISK)
+        broadcast = fits_broadcast(right, max_broadcast_bytes)
+    if broadcast:
         return left.join(F.broadcast(right), _equalities(left, right, pairs), "left")
     return _salted_left_join(left, right, pairs, salt_buckets, hot_share)
 
