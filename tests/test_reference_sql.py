@@ -1,0 +1,32 @@
+"""Each job with reference SQL returns exactly the SQL's rows (as a bag) over the same tables."""
+
+import pytest
+
+from conftest import duck_rows, rows_of, same_bag
+from encore.plans import insight_jobs, star_jobs, stream_jobs, usage_jobs
+
+CASES = [
+    (star_jobs.time_dim_distinct, star_jobs.TIME_DIM_DISTINCT_SQL),
+    (star_jobs.songplay_id_audit, star_jobs.SONGPLAY_ID_AUDIT_SQL),
+    (star_jobs.epoch_text_roundtrip, star_jobs.EPOCH_TEXT_ROUNDTRIP_SQL),
+    (star_jobs.catalog_match, star_jobs.CATALOG_MATCH_SQL),
+    (star_jobs.users_by_gender, star_jobs.USERS_BY_GENDER_SQL),
+    (star_jobs.users_by_level, star_jobs.USERS_BY_LEVEL_SQL),
+    (star_jobs.users_by_gender_level, star_jobs.USERS_BY_GENDER_LEVEL_SQL),
+    (star_jobs.level_share, star_jobs.LEVEL_SHARE_SQL),
+    (star_jobs.gender_level_share, star_jobs.GENDER_LEVEL_SHARE_SQL),
+    (insight_jobs.approx_top_tracks, insight_jobs.APPROX_TOP_TRACKS_SQL),
+    (stream_jobs.stream_plays_per_hour, stream_jobs.STREAM_PLAYS_PER_HOUR_SQL),
+    (stream_jobs.stream_user_latest_level, stream_jobs.STREAM_USER_LATEST_LEVEL_SQL),
+    (stream_jobs.stream_gap_sessions, usage_jobs.GAP_SESSIONS_SQL),
+] + [
+    (getattr(usage_jobs, name[: -len("_SQL")].lower()), getattr(usage_jobs, name))
+    for name in dir(usage_jobs) if name.endswith("_SQL")
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_job_equals_reference_sql(spark, request, folder, job, sql):
+    base = request.getfixturevalue(folder)
+    assert same_bag(rows_of(job(spark, base)), duck_rows(base, sql))
