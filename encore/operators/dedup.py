@@ -1,6 +1,6 @@
 """Keyed deduplication that keeps whole rows and survives hot keys.
 
-One row per key is chosen with a single aggregate (``max`` of a struct), which
+One row per key is chosen with a single aggregate (``min`` of a struct), which
 Spark pre-aggregates on each map task before the shuffle, so even a key holding
 a third of all rows reaches the reducer as one row per map task.
 """
@@ -9,25 +9,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _ascending_key(c: str, descending: bool, dtype) -> list[Column]:
+    # (is NULL, value): NULLs sort last in either direction.
+    col = F.col(c)
+    if descending:
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+            col = F.unix_micros(col.cast("timestamp"))
+        elif not isinstance(dtype, T.NumericType):
+            raise TypeError(f"latest_first column {c} must be numeric or a timestamp")
+        col = -col
+    return [F.col(c).isNull(), col]
 
 
 def one_row_per_key(df: DataFrame, keys: list[str], latest_first: list[str] | None = None) -> DataFrame:
     """Keep one whole row per distinct key (NULL is a key value).
 
-    With ``latest_first``, the kept row has the greatest values of those columns
-    (NULL counts as the smallest); remaining ties, and the plain case, are
-    broken deterministically by the other columns.  Output columns keep the
-    input order.
+    The kept row is the first in this order: the ``latest_first`` columns
+    descending, then the remaining columns ascending, NULLs last throughout.
+    Output columns keep the input order.
     """
     latest_first = latest_first or []
+    types = {f.name: f.dataType for f in df.schema.fields}
     payload = [c for c in df.columns if c not in keys]
     ranked = latest_first + [c for c in payload if c not in latest_first]
-    best = F.max(F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(ranked)])).alias("__best")
-    picked = df.groupBy(*keys).agg(best)
+    parts = []
+    for i, c in enumerate(ranked):
+        flag, value = _ascending_key(c, c in latest_first, types[c])
+        parts += [flag.alias(f"n{i}"), value.alias(f"k{i}")]
+    parts += [F.col(c).alias(f"v{i}") for i, c in enumerate(ranked)]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("__best"))
     out = {k: F.col(k) for k in keys}
     for i, c in enumerate(ranked):
-        out[c] = F.col(f"__best.c{i}").alias(c)
-    return picked.select(*[out[c] if c in keys else out[c] for c in df.columns])
+        out[c] = F.col(f"__best.v{i}").alias(c)
+    return picked.select(*[out[c] for c in df.columns])
 
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
