@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from encore.operators.usage import session_summary, track_plays, user_or_null
 
 
-def approx_listeners_per_song(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact plays and HyperLogLog++ distinct listeners per track (relative error ~``rsd``)."""
+def approx_listeners_per_song(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact plays and sketched distinct listeners per track.
+
+    Uses DataSketches HLL sketches (2^``lg_k`` buckets, about 0.8% standard
+    error at lg_k 14): small groups stay in the sketch's exact list mode and
+    a large group's sketch is a few kilobytes, merged map-side before the shuffle.
+    """
     return track_plays(log).groupBy("artist", "song").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct(user_or_null(), rsd).alias("listeners"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(user_or_null(), lg_k)).alias("listeners"),
     )
 
 
