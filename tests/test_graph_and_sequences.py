@@ -155,3 +155,30 @@ def test_relaxed_matching_matches_python(spark, sf01):
     got = rows_of(insight_jobs.tables and usage_jobs.catalog_match_relaxed(spark, sf01))
     assert same_bag(got, want)
     assert all(r[4] >= r[3] for r in got)
+
+
+def test_similar_tracks_match_brute_force(spark, sf001):
+    from encore.operators import similarity
+
+    log = tables.listen_events(spark, sf001)
+    listeners = defaultdict(set)
+    for r in log.collect():
+        if (r["page"] == "NextSong" and r["ts"] is not None and r["artist"] is not None
+                and r["song"] is not None and r["userId"]):
+            listeners[(r["artist"], r["song"])].add(r["userId"])
+    by_user = defaultdict(set)
+    for t, us in listeners.items():
+        for u in us:
+            by_user[u].add(t)
+    want = []
+    for a, us in listeners.items():
+        together = defaultdict(int)
+        for u in us:
+            for b in by_user[u]:
+                if b != a:
+                    together[b] += 1
+        ranked = sorted((-(c / math.sqrt(len(us) * len(listeners[b]))), b) for b, c in together.items())[:10]
+        want += [(a[0], a[1], k + 1, b[0], b[1], round(-s, 6)) for k, (s, b) in enumerate(ranked)]
+    # Small blocks so the tiling (several row and column blocks) is exercised.
+    got = rows_of(similarity.similar_tracks(log, block=40))
+    assert same_bag(got, want)
