@@ -19,10 +19,12 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{schemas.STAR_LAYOUT[table][0]}"
 
 
-# Tables whose partition columns have many values: rebalancing on them first
-# keeps one writer (one file) per directory.  Time-partitioned tables have few
-# directories per task already and are written without an extra shuffle.
-_REBALANCED = {"songs"}
+# Tables whose partition columns have many values (one folder per year and
+# artist): they are hash-partitioned on those columns over all executor cores,
+# so each folder gets one file and the folders are written in parallel.  A
+# size-based rebalance would merge a small catalog into a single writer task.
+# Time-partitioned tables have few folders per task and need no extra shuffle.
+_SPREAD = {"songs"}
 
 
 def write_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> int:
@@ -30,8 +32,9 @@ def write_table(df: DataFrame, root: str, table: str, partition_by: list[str] |
     parts = schemas.STAR_LAYOUT[table][1] if partition_by is None else partition_by
     obs = Observation(f"rows_{table}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if parts and table in _REBALANCED:
-        counted = counted.hint("rebalance", *parts)
+    if parts and table in _SPREAD:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        counted = counted.repartition(cores, *[F.col(c) for c in parts])
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
