@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.workspace import shared_root
+
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -58,9 +59,11 @@ def left_join(
     once before an iterative loop over same-sized tables).
     """
     if broadcast is None:
-        # The small side is persisted so that measuring it also materialises
-        # it for the join, instead of computing it twice.
-        right = right.persist(StorageLevel.MEMORY_AND_DISK)
+        # The small side is checkpointed (to the shared checkpoint folder) so
+        # measuring it and joining it read it once, with no cached copy left
+        # behind in executor memory.
+        shared_root(right.sparkSession)
+        right = right.checkpoint(eager=True)
         broadcast = fits_broadcast(right, max_broadcast_bytes)
     if broadcast:
         return left.join(F.broadcast(right), _equalities(left, right, pairs), "left")
