@@ -142,11 +142,12 @@ def listening_streaks(log: DataFrame) -> DataFrame:
 
 def gap_sessions(log: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Sessions per user split at inactivity gaps of ``gap_ms`` or more."""
-    rows = _user_rows(log).select("userId", "ts", "page", "sessionId")
-    bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
-    prev = with_previous(rows, ["userId"], ["ts"], bucket, ["ts"], prefix="prev_")
+    rows = _user_rows(log).select(
+        "userId", "ts", "page", "sessionId", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__tb")
+    )
+    prev = with_previous(rows, ["userId"], ["ts"], "__tb", ["ts"], prefix="prev_")
     starts = F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= gap_ms), F.col("ts"))
-    marked = with_running_max(prev, ["userId"], ["ts"], bucket, starts, "__start")
+    marked = with_running_max(prev, ["userId"], ["ts"], "__tb", starts, "__start")
     per = marked.groupBy("userId", "__start").agg(
         F.min("ts").alias("__first"), F.max("ts").alias("__last"),
         F.count(F.lit(1)).alias("events"),
@@ -163,14 +164,15 @@ def gap_sessions(log: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = HOUR_
 
 def user_level_history(log: DataFrame, bucket_ms: int = 24 * HOUR_MS) -> DataFrame:
     """Validity intervals of each user's account level, one row per run of equal level."""
-    rows = _user_rows(log).where(F.col("level").isNotNull()).select("userId", "ts", "level")
-    bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
-    prev = with_previous(rows, ["userId"], ["ts"], bucket, ["level"], prefix="prev_")
+    rows = _user_rows(log).where(F.col("level").isNotNull()).select(
+        "userId", "ts", "level", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__tb")
+    )
+    prev = with_previous(rows, ["userId"], ["ts"], "__tb", ["level"], prefix="prev_")
     starts = F.when(
         F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")),
         F.struct(F.col("ts").alias("ts"), F.col("level").alias("level")),
     )
-    marked = with_running_max(prev, ["userId"], ["ts", "level"], bucket, starts, "__run")
+    marked = with_running_max(prev, ["userId"], ["ts", "level"], "__tb", starts, "__run")
     runs = marked.groupBy("userId", "__run").agg(F.count(F.lit(1)).alias("events"))
     w = Window.partitionBy("userId").orderBy(F.col("__run.ts"), F.col("__run.level"))
     out = runs.select(

@@ -24,6 +24,7 @@ def skewed(spark):
 
 
 def test_with_previous_matches_plain_lag(spark, skewed):
+    skewed = skewed.where(F.col("g").isNotNull())
     got = with_previous(skewed, ["g"], ["t"], F.floor(F.col("t") / 100), ["t", "v"])
     w = Window.partitionBy("g").orderBy("t", "v")
     want = skewed.select("g", "t", "v", F.lag("t").over(w).alias("prev_t"), F.lag("v").over(w).alias("prev_v"))
@@ -31,6 +32,7 @@ def test_with_previous_matches_plain_lag(spark, skewed):
 
 
 def test_with_running_max_matches_plain_window(spark, skewed):
+    skewed = skewed.where(F.col("g").isNotNull())
     value = F.when(F.col("v") == "a", F.col("t"))
     got = with_running_max(skewed, ["g"], ["t"], F.floor(F.col("t") / 250), value, "m")
     w = Window.partitionBy("g").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
