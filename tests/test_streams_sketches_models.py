@@ -117,3 +117,28 @@ def test_incremental_load_rerun_adds_nothing(spark, sf001):
     assert audit[("first", "lines")] == tables.landing_lines(spark, sf001).count()
     assert audit[("rerun", "lines")] == 0 and audit[("rerun", "songplays_appended")] == 0
     assert audit[("first", "songplays_appended")] > 0
+
+
+def test_upsert_writer_merges_batches(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from encore.streaming import flows
+
+    schema = T.StructType([T.StructField("userId", T.StringType()), T.StructField("level", T.StringType())])
+    write = flows.upsert_writer(spark, str(tmp_path / "users"), schema, ["userId"])
+    write(spark.createDataFrame([("1", "free"), ("2", "free")], schema), 0)
+    write(spark.createDataFrame([("2", "paid"), (None, "free")], schema), 1)
+    write(spark.createDataFrame([("2", "paid"), (None, "free")], schema), 1)  # a replayed batch
+    got = sorted(rows_of(flows.latest_batch(spark, str(tmp_path / "users"), schema)), key=str)
+    assert got == sorted([("1", "free"), ("2", "paid"), (None, "free")], key=str)
+
+
+def test_rule_limits_reject_a_load(spark, sf001):
+    from encore.operators import quality
+
+    counts = quality.event_validation(tables.listen_events(spark, sf001))
+    quality.enforce_limits(counts, {"bad_length": 10**9})
+    worst = max(r["rows"] for r in counts.collect())
+    rule = [r["rule"] for r in counts.collect() if r["rows"] == worst][0]
+    with pytest.raises(quality.RuleViolation):
+        quality.enforce_limits(counts, {rule: worst - 1})
