@@ -273,3 +273,127 @@ def report_pack(spark: SparkSession, base: str) -> DataFrame:
     loads.load_activity(tables.listen_events(spark, base), cat, root)
     star_store.write_table(tables.user_snapshot(spark, base), root, "users")
     return loads.report_pack(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL of the builders
+# The dimension builders keep, per key, the first record in the order of the
+# remaining columns (ascending, NULLs last); the user dimension takes the
+# latest event first.  The fact helpers below repeat the fan-out rules.
+
+SONGS_DIM_SQL = """
+SELECT song_id, title, artist_id, year, duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id
+    ORDER BY title NULLS LAST, artist_id NULLS LAST, year NULLS LAST, duration NULLS LAST) AS rn
+  FROM song_files
+) WHERE rn = 1
+"""
+
+ARTISTS_DIM_SQL = """
+SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id
+    ORDER BY artist_name NULLS LAST, artist_location NULLS LAST, artist_latitude NULLS LAST,
+             artist_longitude NULLS LAST) AS rn
+  FROM song_files
+) WHERE rn = 1
+"""
+
+USERS_DIM_SQL = """
+SELECT userId, firstName, lastName, gender, level FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId
+    ORDER BY ts DESC NULLS LAST, firstName NULLS LAST, lastName NULLS LAST, gender NULLS LAST, level NULLS LAST) AS rn
+  FROM listen_events
+) WHERE rn = 1
+"""
+
+TIME_DIM_SQL = """
+SELECT ts AS milliseconds,
+       to_timestamp(ts // 1000) AS datetime,
+       CAST(hour(to_timestamp(ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       CAST(day(to_timestamp(ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS day,
+       CAST(weekofyear(to_timestamp(ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS week,
+       CAST(month(to_timestamp(ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(year(to_timestamp(ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(dayofweek(to_timestamp(ts // 1000) AT TIME ZONE 'UTC') + 1 AS INTEGER) AS weekday
+FROM listen_events
+"""
+
+_FACT_ROWS_SQL = """
+k AS (SELECT ts, count(*) AS k FROM listen_events WHERE ts IS NOT NULL GROUP BY ts),
+m AS (SELECT artist_name, title, duration, song_id, artist_id FROM song_files
+      WHERE artist_name IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL),
+fact AS (
+  SELECT CAST(year(to_timestamp(e.ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS year,
+         CAST(month(to_timestamp(e.ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS month,
+         to_timestamp(e.ts // 1000) AS start_time, e.userId AS userid, e.level, m.song_id, m.artist_id,
+         e.sessionId, e.location, e.userAgent
+  FROM listen_events e JOIN k ON e.ts = k.ts
+  CROSS JOIN LATERAL (SELECT unnest(range(k.k))) AS copies(c)
+  LEFT JOIN m ON e.artist = m.artist_name AND e.song = m.title AND e.length = m.duration
+)"""
+
+ACTIVITY_LOAD_SQL = "WITH " + _FACT_ROWS_SQL + """
+SELECT start_time, userid, level, song_id, artist_id, sessionId, location, userAgent, year, month FROM fact
+"""
+
+SONGPLAYS_PER_EVENT_SQL = """
+WITH m AS (
+  SELECT artist_name, title, duration, song_id, artist_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_name, title, duration
+      ORDER BY song_id NULLS LAST, artist_id NULLS LAST) AS rn
+    FROM song_files WHERE artist_name IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT CAST(year(to_timestamp(e.ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(to_timestamp(e.ts // 1000) AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       to_timestamp(e.ts // 1000) AS start_time, e.userId AS userid, e.level, m.song_id, m.artist_id,
+       e.sessionId, e.location, e.userAgent
+FROM listen_events e LEFT JOIN m ON e.artist = m.artist_name AND e.song = m.title AND e.length = m.duration
+WHERE e.ts IS NOT NULL
+"""
+
+PLAYS_BY_TITLE_SQL = "WITH " + _FACT_ROWS_SQL + """,
+songs AS (""" + SONGS_DIM_SQL + """)
+SELECT count(*) AS total, songs.title FROM fact JOIN songs ON fact.song_id = songs.song_id
+GROUP BY songs.title HAVING count(*) >= 5
+"""
+
+PLAYS_BY_ARTIST_LEVEL_SQL = "WITH " + _FACT_ROWS_SQL + """,
+artists AS (""" + ARTISTS_DIM_SQL + """)
+SELECT fact.artist_id, artists.artist_name, fact.level, count(*) AS plays
+FROM fact JOIN artists ON fact.artist_id = artists.artist_id
+GROUP BY fact.artist_id, artists.artist_name, fact.level
+"""
+
+SESSION_PLAY_DEDUP_SQL = "WITH " + _FACT_ROWS_SQL + """
+SELECT userid, level, song_id, artist_id, sessionId, start_time, year, month, location, userAgent FROM (
+  SELECT *, row_number() OVER (PARTITION BY userid, level, song_id, artist_id, sessionId
+    ORDER BY start_time NULLS FIRST, year NULLS FIRST, month NULLS FIRST, location NULLS FIRST,
+             userAgent NULLS FIRST) AS rn
+  FROM fact
+) WHERE rn = 1
+"""
+
+STAR_REFRESH_SQL = "WITH " + _FACT_ROWS_SQL + """
+SELECT 'songs' AS table_name, count(DISTINCT coalesce(song_id, '<null>')) AS row_count FROM song_files
+UNION ALL SELECT 'artists', count(DISTINCT coalesce(artist_id, '<null>')) FROM song_files
+UNION ALL SELECT 'users', (SELECT count(*) FROM (SELECT DISTINCT userId FROM listen_events))
+UNION ALL SELECT 'time', count(*) FROM listen_events
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM fact)
+"""
+
+CATALOG_LOAD_SQL = """
+SELECT song_id, title, duration, CAST(year AS INTEGER) AS year, nullif(artist_id, '') AS artist_id
+FROM (""" + SONGS_DIM_SQL + """)
+"""
+
+
+REPORT_PACK_SQL = "WITH " + _FACT_ROWS_SQL + """,
+songs AS (""" + SONGS_DIM_SQL + """)
+SELECT 'plays_by_title' AS report, songs.title AS label, count(*) AS total
+FROM fact JOIN songs ON fact.song_id = songs.song_id GROUP BY songs.title HAVING count(*) >= 5
+UNION ALL SELECT 'users_by_gender', gender, count(*) FROM user_snapshot WHERE gender IS NOT NULL GROUP BY gender
+UNION ALL SELECT 'users_by_level', level, count(*) FROM user_snapshot WHERE userId IS NOT NULL GROUP BY level
+UNION ALL SELECT 'users_by_gender_level',
+       CASE WHEN gender = 'M' THEN 'Male - ' || level WHEN gender = 'F' THEN 'Female - ' || level END, count(*)
+FROM user_snapshot WHERE gender IS NOT NULL GROUP BY gender, level
+"""

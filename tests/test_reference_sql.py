@@ -6,6 +6,17 @@ from conftest import duck_rows, rows_of, same_bag
 from encore.plans import insight_jobs, star_jobs, stream_jobs, usage_jobs
 
 CASES = [
+    (star_jobs.songs_dim, star_jobs.SONGS_DIM_SQL),
+    (star_jobs.artists_dim, star_jobs.ARTISTS_DIM_SQL),
+    (star_jobs.users_dim, star_jobs.USERS_DIM_SQL),
+    (star_jobs.time_dim, star_jobs.TIME_DIM_SQL),
+    (star_jobs.activity_load, star_jobs.ACTIVITY_LOAD_SQL),
+    (star_jobs.plays_by_title, star_jobs.PLAYS_BY_TITLE_SQL),
+    (star_jobs.plays_by_artist_level, star_jobs.PLAYS_BY_ARTIST_LEVEL_SQL),
+    (star_jobs.session_play_dedup, star_jobs.SESSION_PLAY_DEDUP_SQL),
+    (star_jobs.star_refresh, star_jobs.STAR_REFRESH_SQL),
+    (star_jobs.catalog_load, star_jobs.CATALOG_LOAD_SQL),
+    (star_jobs.report_pack, star_jobs.REPORT_PACK_SQL),
     (star_jobs.time_dim_distinct, star_jobs.TIME_DIM_DISTINCT_SQL),
     (star_jobs.songplay_id_audit, star_jobs.SONGPLAY_ID_AUDIT_SQL),
     (star_jobs.epoch_text_roundtrip, star_jobs.EPOCH_TEXT_ROUNDTRIP_SQL),
@@ -30,3 +41,10 @@ CASES = [
 def test_job_equals_reference_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert same_bag(rows_of(job(spark, base)), duck_rows(base, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_per_event_fact_equals_reference_sql_apart_from_ids(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    got = star_jobs.songplays_per_event(spark, base).drop("songplays_id")
+    assert same_bag(rows_of(got), duck_rows(base, star_jobs.SONGPLAYS_PER_EVENT_SQL))
