@@ -76,6 +76,20 @@ def start_ledger(spark: SparkSession, root: str) -> None:
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{root}/loaded_lines.parquet")
 
 
+USERS_UPSERT_SQL = """
+WITH l AS (
+  SELECT userId, firstName, lastName, gender, level FROM (
+    SELECT *, row_number() OVER (PARTITION BY userId
+      ORDER BY ts DESC NULLS LAST, firstName NULLS LAST, lastName NULLS LAST, gender NULLS LAST, level NULLS LAST) AS rn
+    FROM listen_events
+  ) WHERE rn = 1
+)
+SELECT *, 'log' AS source FROM l
+UNION ALL
+SELECT s.*, 'snapshot' FROM user_snapshot s WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.userId IS NOT DISTINCT FROM s.userId)
+"""
+
+
 def apply_landing_batch(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root: str) -> dict[str, int]:
     """Apply one landing batch to the star stored at ``root``; reruns add nothing.
 

@@ -397,3 +397,14 @@ UNION ALL SELECT 'users_by_gender_level',
        CASE WHEN gender = 'M' THEN 'Male - ' || level WHEN gender = 'F' THEN 'Female - ' || level END, count(*)
 FROM user_snapshot WHERE gender IS NOT NULL GROUP BY gender, level
 """
+
+MONTH_RELOAD_SQL = """
+WITH sel AS (SELECT * FROM listen_events WHERE starts_with(file_path, 'log_data/2024/12/')),
+k AS (SELECT ts, count(*) AS k FROM sel WHERE ts IS NOT NULL GROUP BY ts),
+m AS (SELECT artist_name, title, duration, count(*) AS m FROM song_files GROUP BY ALL)
+SELECT 'users' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT userId FROM sel)) AS row_count
+UNION ALL SELECT 'time', (SELECT count(*) FROM sel)
+UNION ALL SELECT 'songplays', CAST((
+  SELECT sum(k.k * greatest(coalesce(m.m, 0), 1)) FROM sel e JOIN k ON e.ts = k.ts
+  LEFT JOIN m ON e.artist = m.artist_name AND e.song = m.title AND e.length = m.duration) AS BIGINT)
+"""

@@ -142,6 +142,14 @@ def plays_by_region(spark: SparkSession, base: str) -> DataFrame:
     return usage.plays_by_region(_log(spark, base))
 
 
+PLAYS_BY_REGION_SQL = """
+SELECT CASE WHEN contains(location, ', ') THEN trim(regexp_extract(location, '^.*, (.*)$', 1)) END AS region,
+       count(*) AS plays,
+       count(DISTINCT CASE WHEN userId IS NOT NULL AND userId <> '' THEN userId END) AS listeners
+FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
+"""
+
+
 def song_popularity_by_level(spark: SparkSession, base: str) -> DataFrame:
     """Plays per track split by free, paid and other levels."""
     return usage.song_popularity_by_level(_log(spark, base))
@@ -367,6 +375,18 @@ def user_level_history(spark: SparkSession, base: str) -> DataFrame:
     return lifecycle.user_level_history(_log(spark, base))
 
 
+USER_LEVEL_HISTORY_SQL = """
+WITH r AS (SELECT userId, ts, level FROM listen_events WHERE userId <> '' AND ts IS NOT NULL AND level IS NOT NULL),
+p AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev FROM r),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> level THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY userId ORDER BY ts, level ROWS UNBOUNDED PRECEDING) AS run FROM p),
+runs AS (SELECT userId, run, any_value(level) AS level, min(ts) AS start, count(*) AS events FROM g GROUP BY userId, run)
+SELECT userId, level, epoch_ms(start) AS valid_from,
+       epoch_ms(lead(start) OVER (PARTITION BY userId ORDER BY run)) AS valid_to, events
+FROM runs
+"""
+
+
 # ---------------------------------------------------------------- sequences
 
 def song_transitions(spark: SparkSession, base: str) -> DataFrame:
@@ -374,6 +394,29 @@ def song_transitions(spark: SparkSession, base: str) -> DataFrame:
     return sequences.song_transitions(_log(spark, base))
 
 
+_SESSION_PLAYS_SQL = """
+WITH p AS (
+  SELECT sessionId, itemInSession, first(artist ORDER BY artist, song) AS artist, first(song ORDER BY artist, song) AS song
+  FROM listen_events
+  WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL
+  GROUP BY sessionId, itemInSession
+), s AS (
+  SELECT *, lag(artist) OVER (PARTITION BY sessionId ORDER BY itemInSession) AS prev_artist,
+            lag(song) OVER (PARTITION BY sessionId ORDER BY itemInSession) AS prev_song
+  FROM p
+)"""
+
+SONG_TRANSITIONS_SQL = "WITH " + _SESSION_PLAYS_SQL.strip()[len("WITH "):] + """
+SELECT prev_artist AS from_artist, prev_song AS from_song, artist AS to_artist, song AS to_song, count(*) AS transitions
+FROM s WHERE prev_artist IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+REPEAT_LISTENS_SQL = "WITH " + _SESSION_PLAYS_SQL.strip()[len("WITH "):] + """
+SELECT artist, song, count(*) AS repeats, count(DISTINCT sessionId) AS sessions
+FROM s WHERE prev_artist = artist AND prev_song = song GROUP BY 1, 2
+"""
+
+
 def repeat_listens(spark: SparkSession, base: str) -> DataFrame:
     """Tracks most often played again straight after themselves within a session."""
     return sequences.repeat_listens(_log(spark, base))
@@ -499,3 +542,23 @@ GROUP BY 1, 2 ORDER BY plays DESC, e.artist COLLATE "binary", e.song COLLATE "bi
 def catalog_match_relaxed(spark: SparkSession, base: str) -> DataFrame:
     """Exact versus relaxed catalog matches of each played track."""
     return quality.catalog_match_relaxed(_log(spark, base), tables.song_files(spark, base))
+
+
+CATALOG_MATCH_RELAXED_SQL = """
+WITH t AS (
+  SELECT DISTINCT artist, song, length FROM listen_events
+  WHERE artist IS NOT NULL AND song IS NOT NULL AND length IS NOT NULL
+), c AS (
+  SELECT song_id, artist_name, title, duration,
+         lower(trim(nfc_normalize(artist_name), ' \t\n\r\x0b\x0c')) AS na,
+         lower(trim(nfc_normalize(title), ' \t\n\r\x0b\x0c')) AS nt
+  FROM song_files WHERE artist_name IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL
+)
+SELECT t.artist, t.song, t.length,
+       (SELECT count(DISTINCT song_id) FROM c WHERE c.artist_name = t.artist AND c.title = t.song AND c.duration = t.length) AS exact_songs,
+       (SELECT count(DISTINCT song_id) FROM c
+        WHERE c.na = lower(trim(nfc_normalize(t.artist), ' \t\n\r\x0b\x0c'))
+          AND c.nt = lower(trim(nfc_normalize(t.song), ' \t\n\r\x0b\x0c'))
+          AND abs(c.duration - t.length) <= 0.001) AS relaxed_songs
+FROM t
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import duck_rows, rows_of, same_bag
-from encore.plans import insight_jobs, star_jobs, stream_jobs, usage_jobs
+from encore.plans import insight_jobs, landing_jobs, star_jobs, stream_jobs, usage_jobs
 
 CASES = [
     (star_jobs.songs_dim, star_jobs.SONGS_DIM_SQL),
@@ -18,6 +18,8 @@ CASES = [
     (star_jobs.catalog_load, star_jobs.CATALOG_LOAD_SQL),
     (star_jobs.report_pack, star_jobs.REPORT_PACK_SQL),
     (star_jobs.time_dim_distinct, star_jobs.TIME_DIM_DISTINCT_SQL),
+    (star_jobs.month_reload, star_jobs.MONTH_RELOAD_SQL),
+    (landing_jobs.users_upsert, landing_jobs.USERS_UPSERT_SQL),
     (star_jobs.songplay_id_audit, star_jobs.SONGPLAY_ID_AUDIT_SQL),
     (star_jobs.epoch_text_roundtrip, star_jobs.EPOCH_TEXT_ROUNDTRIP_SQL),
     (star_jobs.catalog_match, star_jobs.CATALOG_MATCH_SQL),
@@ -32,7 +34,7 @@ CASES = [
     (stream_jobs.stream_gap_sessions, usage_jobs.GAP_SESSIONS_SQL),
 ] + [
     (getattr(usage_jobs, name[: -len("_SQL")].lower()), getattr(usage_jobs, name))
-    for name in dir(usage_jobs) if name.endswith("_SQL")
+    for name in dir(usage_jobs) if name.endswith("_SQL") and not name.startswith("_")
 ]
 
 
