@@ -14,6 +14,91 @@ from encore.sources import landing, star_store, tables
 from encore.workspace import run_folder
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB JSON functions)
+
+def _fits_sql(kind: str, dtype) -> str:
+    name = dtype.simpleString()
+    if name == "bigint":
+        return f"{kind} IN ('BIGINT', 'UBIGINT')"
+    if name == "double":
+        return f"{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"{kind} = 'VARCHAR'"
+
+
+def _value_sql(field: str, dtype) -> str:
+    kind = f"json_type(line, '$.\"{field}\"')"
+    name = dtype.simpleString()
+    value = (f"line ->> '$.\"{field}\"'" if name == "string"
+             else f"CAST(json_extract(line, '$.\"{field}\"') AS {'BIGINT' if name == 'bigint' else 'DOUBLE'})")
+    return f"CASE WHEN obj AND {_fits_sql(kind, dtype)} THEN {value} END AS {field}"
+
+
+def _wrong_sql(fields) -> str:
+    parts = []
+    for n, t in fields:
+        kind = f"json_type(line, '$.\"{n}\"')"
+        parts.append(f"coalesce({kind} <> 'NULL' AND NOT ({_fits_sql(kind, t)}), false)")
+    return " OR ".join(parts)
+
+
+_CHECKED_LINES_SQL = f"""
+WITH v AS (
+  SELECT file_path, line_no, line, modified_at, CASE WHEN json_valid(line) THEN line END AS j
+  FROM landing_lines
+), l AS (
+  SELECT file_path, line_no, modified_at, j AS line,
+         regexp_full_match(coalesce(v.line, ''), '[ \\t\\n\\x0B\\f\\r]*') AS blank,
+         coalesce(json_type(j) = 'OBJECT', false) AS obj,
+         starts_with(file_path, 'log_data/') AS is_log, starts_with(file_path, 'song_data/') AS is_cat
+  FROM v
+), c AS (
+  SELECT *, CASE
+    WHEN blank THEN 'empty'
+    WHEN NOT obj THEN 'malformed'
+    WHEN (is_log AND ({_wrong_sql(schemas.LOG_FIELDS)})) OR (is_cat AND ({_wrong_sql(schemas.CATALOG_FIELDS)})) THEN 'bad_type'
+    WHEN (is_log AND coalesce(json_type(line, '$.ts'), 'NULL') = 'NULL')
+      OR (is_cat AND (coalesce(json_type(line, '$.song_id'), 'NULL') = 'NULL' OR line ->> '$.song_id' = '')) THEN 'missing_key'
+  END AS reason FROM l
+)"""
+
+LANDING_QUARANTINE_SQL = _CHECKED_LINES_SQL + """
+SELECT file_path, line_no, reason FROM c WHERE reason IS NOT NULL
+"""
+
+LANDING_PARSE_SQL = _CHECKED_LINES_SQL + f"""
+SELECT file_path, line_no, {", ".join(_value_sql(n, t) for n, t in schemas.LOG_FIELDS)}
+FROM c WHERE is_log AND NOT blank
+"""
+
+STREAMED_LOG_FIELDS = ["ts", "userId", "sessionId", "itemInSession", "page", "level", "song", "artist", "length"]
+
+LANDING_STREAM_RESTART_SQL = _CHECKED_LINES_SQL + f"""
+SELECT file_path, line_no, {", ".join(_value_sql(n, dict(schemas.LOG_FIELDS)[n]) for n in STREAMED_LOG_FIELDS)}
+FROM c WHERE is_log AND reason IS NULL
+"""
+
+
+def _schema_sql(prefix: str) -> str:
+    return f"""
+WITH v AS (
+  SELECT CASE WHEN json_valid(line) THEN line END AS line FROM landing_lines WHERE starts_with(file_path, '{prefix}')
+), o AS (SELECT line FROM v WHERE coalesce(json_type(line) = 'OBJECT', false)
+), f AS (SELECT unnest(json_keys(line)) AS field, line FROM o),
+k AS (SELECT field, json_type(line, '$."' || field || '"') AS k FROM f)
+SELECT field, CASE
+  WHEN count(*) FILTER (WHERE k <> 'NULL') = 0 THEN 'string'
+  WHEN count(*) FILTER (WHERE k <> 'NULL') = count(*) FILTER (WHERE k IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+  WHEN count(*) FILTER (WHERE k <> 'NULL') = count(*) FILTER (WHERE k IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+  WHEN count(*) FILTER (WHERE k <> 'NULL') = count(*) FILTER (WHERE k = 'BOOLEAN') THEN 'boolean'
+  ELSE 'string' END AS type
+FROM k GROUP BY field
+"""
+
+
+LOG_SCHEMA_INFER_SQL = _schema_sql("log_data/")
+CATALOG_SCHEMA_INFER_SQL = _schema_sql("song_data/A/A/A/")
+
+
 def landing_parse(spark: SparkSession, base: str) -> DataFrame:
     """Activity lines of the landing zone parsed with the declared log schema."""
     return landing.parse_log_lines(tables.landing_lines(spark, base))

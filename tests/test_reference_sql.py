@@ -20,6 +20,11 @@ CASES = [
     (star_jobs.time_dim_distinct, star_jobs.TIME_DIM_DISTINCT_SQL),
     (star_jobs.month_reload, star_jobs.MONTH_RELOAD_SQL),
     (landing_jobs.users_upsert, landing_jobs.USERS_UPSERT_SQL),
+    (landing_jobs.landing_parse, landing_jobs.LANDING_PARSE_SQL),
+    (landing_jobs.landing_quarantine, landing_jobs.LANDING_QUARANTINE_SQL),
+    (landing_jobs.log_schema_infer, landing_jobs.LOG_SCHEMA_INFER_SQL),
+    (landing_jobs.catalog_schema_infer, landing_jobs.CATALOG_SCHEMA_INFER_SQL),
+    (stream_jobs.landing_stream_restart, landing_jobs.LANDING_STREAM_RESTART_SQL),
     (star_jobs.songplay_id_audit, star_jobs.SONGPLAY_ID_AUDIT_SQL),
     (star_jobs.epoch_text_roundtrip, star_jobs.EPOCH_TEXT_ROUNDTRIP_SQL),
     (star_jobs.catalog_match, star_jobs.CATALOG_MATCH_SQL),
