@@ -239,3 +239,27 @@ def landing_incremental_load(spark: SparkSession, base: str) -> DataFrame:
     second = apply_landing_batch(spark, lines, cat, root)
     rows = [("first", k, v) for k, v in first.items()] + [("rerun", k, v) for k, v in second.items()]
     return spark.createDataFrame(rows, "run string, step string, rows long")
+
+
+SONGS_UPSERT_SQL = _CHECKED_LINES_SQL + f"""
+, upd AS (
+  SELECT {", ".join(_value_sql(n, dict(schemas.CATALOG_FIELDS)[n]) for n in ["song_id", "title", "artist_id", "year", "duration"])},
+         modified_at
+  FROM c WHERE is_cat AND reason IS NULL
+), latest AS (
+  SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY modified_at DESC NULLS LAST, title NULLS LAST,
+                                 artist_id NULLS LAST, year NULLS LAST, duration NULLS LAST) AS rn
+    FROM upd
+  ) WHERE rn = 1
+), songs AS (
+  SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id
+      ORDER BY title NULLS LAST, artist_id NULLS LAST, year NULLS LAST, duration NULLS LAST) AS rn
+    FROM song_files
+  ) WHERE rn = 1
+)
+SELECT *, 'landing' AS source FROM latest
+UNION ALL
+SELECT *, 'catalog' FROM songs s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.song_id IS NOT DISTINCT FROM s.song_id)
+"""

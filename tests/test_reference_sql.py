@@ -25,6 +25,9 @@ CASES = [
     (landing_jobs.log_schema_infer, landing_jobs.LOG_SCHEMA_INFER_SQL),
     (landing_jobs.catalog_schema_infer, landing_jobs.CATALOG_SCHEMA_INFER_SQL),
     (stream_jobs.landing_stream_restart, landing_jobs.LANDING_STREAM_RESTART_SQL),
+    (landing_jobs.songs_upsert, landing_jobs.SONGS_UPSERT_SQL),
+    (insight_jobs.similar_tracks, insight_jobs.SIMILAR_TRACKS_SQL),
+    (stream_jobs.stream_songplays_append, star_jobs.SONGPLAYS_PER_EVENT_SQL),
     (star_jobs.songplay_id_audit, star_jobs.SONGPLAY_ID_AUDIT_SQL),
     (star_jobs.epoch_text_roundtrip, star_jobs.EPOCH_TEXT_ROUNDTRIP_SQL),
     (star_jobs.catalog_match, star_jobs.CATALOG_MATCH_SQL),
