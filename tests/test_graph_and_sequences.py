@@ -152,7 +152,7 @@ def test_relaxed_matching_matches_python(spark, sf01):
         exact = {r["song_id"] for r in cat if r["artist_name"] == a and r["title"] == s and r["duration"] == l} - {None}
         relaxed = {r["song_id"] for r in index[(_norm(a), _norm(s))] if abs(r["duration"] - l) <= 0.001} - {None}
         want.append((a, s, round(l, 6), len(exact), len(relaxed)))
-    got = rows_of(insight_jobs.tables and usage_jobs.catalog_match_relaxed(spark, sf01))
+    got = rows_of(usage_jobs.catalog_match_relaxed(spark, sf01))
     assert same_bag(got, want)
     assert all(r[4] >= r[3] for r in got)
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck_rows, rows_of, same_bag
-from encore.operators import models, sketches, star, upserts, usage
+from encore import schemas
+from encore.operators import sketches, star, upserts, usage
 from encore.plans import insight_jobs, landing_jobs, stream_jobs
 from encore.sources import landing, tables
 
@@ -21,10 +22,10 @@ def test_stream_songplays_equal_batch_per_event(spark, sf001):
 
 
 def test_landing_stream_equals_batch_rules(spark, sf001):
-    streamed = landing_jobs and stream_jobs.landing_stream_restart(spark, sf001)
+    streamed = stream_jobs.landing_stream_restart(spark, sf001)
     lines = tables.landing_lines(spark, sf001)
     good = landing.with_reason(lines).where(F.col("reason").isNull() & F.col("file_path").startswith("log_data/"))
-    batch = landing.parse_records(good.drop("reason"), __import__("encore.schemas", fromlist=["x"]).LOG_FIELDS)
+    batch = landing.parse_records(good.drop("reason"), schemas.LOG_FIELDS)
     assert same_bag(rows_of(streamed), rows_of(batch.select(*streamed.columns)))
 
 
