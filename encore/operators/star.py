@@ -1,9 +1,8 @@
 """Builders of the five star tables from the catalog and the activity log.
 
-Defaults reproduce the load exactly as the original job defines it, fan-out
-included: an event is paired with every event sharing its millisecond (the
-time-table join) and with every catalog record matching its artist, title and
-length (repeats included).  ``one_per_event=True`` gives the corrected fact
+Defaults give the load's full fan-out: an event is paired with every event
+sharing its millisecond (the time-table join) and with every catalog record
+matching its artist, title and length (repeats included).  ``one_per_event=True`` gives the corrected fact
 with one row per timestamped event.
 """
 

@@ -14,7 +14,7 @@ from encore.sources import landing, star_store, tables
 from encore.workspace import run_folder
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB JSON functions)
+# ---------------------------------------------------------------- result SQL (DuckDB JSON functions)
 
 def _fits_sql(kind: str, dtype) -> str:
     name = dtype.simpleString()

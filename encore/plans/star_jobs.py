@@ -63,7 +63,7 @@ FROM (SELECT DISTINCT ts FROM listen_events WHERE ts IS NOT NULL)
 # ---------------------------------------------------------------- fact
 
 def songplays_fact(spark: SparkSession, base: str) -> DataFrame:
-    """The song-play fact with the original fan-out, stored by year and month and read back."""
+    """The song-play fact with the full fan-out, stored by year and month and read back."""
     root = run_folder(spark, "songplays")
     fact = star.songplays(tables.listen_events(spark, base), tables.song_files(spark, base))
     star_store.write_table(fact, root, "songplays")
@@ -275,7 +275,7 @@ def report_pack(spark: SparkSession, base: str) -> DataFrame:
     return loads.report_pack(spark, root)
 
 
-# ---------------------------------------------------------------- reference SQL of the builders
+# ---------------------------------------------------------------- result SQL of the builders
 # The dimension builders keep, per key, the first record in the order of the
 # remaining columns (ascending, NULLs last); the user dimension takes the
 # latest event first.  The fact helpers below repeat the fan-out rules.

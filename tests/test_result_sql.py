@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the SQL's rows (as a bag) over the same tables."""
+"""Each job stated in SQL returns exactly the SQL's rows (as a bag) over the same tables."""
 
 import pytest
 
@@ -48,13 +48,13 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_job_equals_reference_sql(spark, request, folder, job, sql):
+def test_job_equals_result_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert same_bag(rows_of(job(spark, base)), duck_rows(base, sql))
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_per_event_fact_equals_reference_sql_apart_from_ids(spark, request, folder):
+def test_per_event_fact_equals_result_sql_apart_from_ids(spark, request, folder):
     base = request.getfixturevalue(folder)
     got = star_jobs.songplays_per_event(spark, base).drop("songplays_id")
     assert same_bag(rows_of(got), duck_rows(base, star_jobs.SONGPLAYS_PER_EVENT_SQL))
