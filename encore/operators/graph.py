@@ -64,8 +64,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     n = nodes.count()
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     small = fits_broadcast(ranks)
+    dangling = ranks.where(F.col("has_out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (
             left_join(links, ranks.select(F.col("node").alias("__s"), F.col("rank").alias("__r")), [("src", "__s")], broadcast=small)
             .groupBy("dst").agg(F.sum(F.col("__r") * F.col("p")).alias("__in"))
@@ -76,7 +76,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("__in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("__old"),
         ).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("__old")))).first()[0]
+        # One pass gives both the change (for convergence) and the next dangling mass.
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("__old"))),
+            F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = new.drop("__old")
         if delta is not None and delta < tol:
             break
