@@ -79,3 +79,38 @@ JOIN {artists} a ON p.artist_id = a.artist_id
 def plays_by_artist_level(spark: SparkSession, songplays_view: str, artists_view: str) -> DataFrame:
     """Song-plays per artist and level, as SQL over registered views (counted before the join)."""
     return spark.sql(PLAYS_BY_ARTIST_LEVEL_SQL_TEXT.format(songplays=songplays_view, artists=artists_view))
+
+
+# The four standard reports as Spark SQL over views named songs, songplays and users.
+STANDARD_REPORTS_SQL = {
+    "plays_by_title": """
+        SELECT 'plays_by_title' AS report, s.title AS label, sum(p.n) AS total
+        FROM (SELECT song_id, count(*) AS n FROM {songplays} WHERE song_id IS NOT NULL GROUP BY song_id) p
+        JOIN {songs} s ON s.song_id = p.song_id
+        GROUP BY s.title HAVING sum(p.n) >= {min_plays}""",
+    "users_by_gender": """
+        SELECT 'users_by_gender' AS report, gender AS label, count(*) AS total
+        FROM {users} WHERE gender IS NOT NULL GROUP BY gender""",
+    "users_by_level": """
+        SELECT 'users_by_level' AS report, level AS label, count(*) AS total
+        FROM {users} WHERE userId IS NOT NULL GROUP BY level""",
+    "users_by_gender_level": """
+        SELECT 'users_by_gender_level' AS report,
+               CASE WHEN gender = 'M' THEN concat('Male - ', level)
+                    WHEN gender = 'F' THEN concat('Female - ', level) END AS label,
+               count(*) AS total
+        FROM {users} WHERE gender IS NOT NULL GROUP BY gender, level""",
+}
+
+
+def standard_reports(spark: SparkSession, songs: str = "songs", songplays: str = "songplays",
+                     users: str = "users", min_plays: int = 5) -> DataFrame:
+    """The four standard reports stacked as (report, label, total), asked in SQL over views."""
+    parts = [
+        spark.sql(text.format(songs=songs, songplays=songplays, users=users, min_plays=int(min_plays)))
+        for text in STANDARD_REPORTS_SQL.values()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("report", "label", F.col("total").cast("long").alias("total"))

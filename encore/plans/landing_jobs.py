@@ -129,15 +129,14 @@ def log_schema_infer(spark: SparkSession, base: str) -> DataFrame:
     return landing.infer_field_types(lines)
 
 
-def _passing(lines: DataFrame) -> DataFrame:
-    return landing.with_reason(lines).where(F.col("reason").isNull()).drop("reason")
-
-
 def songs_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Songs merged with the valid catalog updates of the landing zone, stored and read back."""
     root = run_folder(spark, "songs-upsert")
-    lines = tables.landing_lines(spark, base)
-    good = _passing(lines.where(F.col("file_path").startswith(landing.CATALOG_PREFIX)))
+    lines = tables.landing_lines(spark, base).where(F.col("file_path").startswith(landing.CATALOG_PREFIX))
+    checked = landing.with_reason(lines)
+    checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine.parquet")
+    good = checked.where(F.col("reason").isNull()).drop("reason")
     parsed = landing.parse_records(good, schemas.CATALOG_FIELDS)
     stamped = parsed.join(good.select("file_path", "line_no", "modified_at"), ["file_path", "line_no"])
     merged = upserts.songs_upsert(star.songs(tables.song_files(spark, base)), stamped)

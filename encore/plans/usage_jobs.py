@@ -424,9 +424,12 @@ def repeat_listens(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
-def event_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Rows breaking each data rule of the log."""
-    return quality.event_validation(_log(spark, base))
+def event_validation(spark: SparkSession, base: str, limits: dict[str, int] | None = None) -> DataFrame:
+    """Rows breaking each data rule of the log; with ``limits``, fail when a rule exceeds its limit."""
+    counts = quality.event_validation(_log(spark, base))
+    if limits:
+        quality.enforce_limits(counts, limits)
+    return counts
 
 
 EVENT_VALIDATION_SQL = """
