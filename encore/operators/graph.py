@@ -14,43 +14,53 @@ from encore.operators.joins import fits_broadcast, left_join
 from encore.workspace import shared_root
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Component label (smallest node id) of every node of a bipartite graph.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Smallest node reachable from every node of ``links`` (columns ``a, b``, both ways).
+
+    Returns ``node, label``; a node linked only to itself, or to NULL, isn't returned.
+    Each round first ties every node's larger neighbours to its smallest one, then ties
+    the nodes that a node points to together.  The links so turn into stars around the
+    smallest nodes, long chains in few rounds; rounds go on until nothing changes.
+    """
+    shared_root(links.sparkSession)
+    pairs = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).where("node != to")
+    pairs, before = pairs.distinct().checkpoint(), None
+    while (state := pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()) != before:
+        before = state
+        both = pairs.union(pairs.select("to", "node"))
+        low = both.groupBy("node").agg(F.min("to").alias("low"))
+        larger = both.join(low, "node").where(F.col("to") > F.col("node"))
+        tied = larger.select(F.col("to").alias("node"), F.least("node", "low").alias("to")).distinct()
+        low = tied.groupBy("node").agg(F.min("to").alias("low"))
+        # A node's own pair and those of the others it points to, in one pass.
+        step = tied.join(low, "node").select(
+            F.explode(F.array(F.struct("node", F.col("low").alias("to")), F.struct(F.col("to").alias("node"), F.col("low").alias("to")))).alias("p")
+        )
+        pairs = step.select("p.*").where("node != to").distinct().checkpoint()
+    roots = pairs.select(F.col("to").alias("node")).distinct()
+    return pairs.select("node", F.col("to").alias("label")).union(roots.select("node", F.col("node").alias("label")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component label (smallest node) of every node of a bipartite graph.
 
     ``edges`` has columns ``node`` and ``hub``: nodes sharing a hub are linked.
-    Returns ``node, label``.  Labels spread by alternating min-propagation,
-    node -> hub -> node, until no label changes.
+    Returns ``node, label``.
     """
-    spark = edges.sparkSession
-    shared_root(spark)
+    shared_root(edges.sparkSession)
     edges = edges.select("node", "hub").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    # Label tables keep their size across iterations: measure them once.
-    small = fits_broadcast(labels) and fits_broadcast(edges.select("hub").distinct())
-    for _ in range(max_iterations):
-        hub_labels = (
-            left_join(edges, labels.withColumnRenamed("node", "__n"), [("node", "__n")], broadcast=small)
-            .groupBy("hub").agg(F.min("label").alias("hub_label"))
-        )
-        offered = (
-            left_join(edges, hub_labels.withColumnRenamed("hub", "__h"), [("hub", "__h")], broadcast=small)
-            .groupBy("node").agg(F.min("hub_label").alias("offer"))
-        )
-        step = left_join(labels, offered.withColumnRenamed("node", "__o"), [("node", "__o")], broadcast=small)
-        new = step.select("node", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("__changed"))
-        new = new.checkpoint()
-        changed = new.where(F.col("__changed")).count()
-        labels = new.drop("__changed")
-        if changed == 0:
-            break
-    return labels
+    smallest = edges.groupBy("hub").agg(F.min("node").alias("b"))
+    groups = linked_groups(edges.join(smallest, "hub").select(F.col("node").alias("a"), "b"))
+    nodes = edges.select("node").distinct()
+    return nodes.join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 300) -> DataFrame:
     """Stationary PageRank of a weighted directed graph (``src, dst, weight``).
 
     Rank lost at nodes without out-edges is spread evenly over all nodes.
-    Returns ``node, rank`` with ranks summing to 1.
+    Returns ``node, rank`` with ranks summing to 1; raises an error if the ranks still
+    change by ``tol`` or more after ``max_iterations``.
     """
     spark = edges.sparkSession
     shared_root(spark)
@@ -82,6 +92,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = new.drop("__old")
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+        if delta is None or delta < tol:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank has not converged after {max_iterations} iterations: the last change was {delta}")
