@@ -43,11 +43,10 @@ def source_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Each row's token ids (little-endian unsigned 32-bit integers), their number, and whether they decode to the text."""
-    encode, decode = bpe.codec(spark, jobs.tokenizer_file("byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "text", encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = bpe.encode_texts(texts, "text", jobs.tokenizer_file("byte_bpe_50k.json"), decoded="decoded")
     return encoded.select(
-        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        (decode("ids") == F.coalesce("text", F.lit(""))).alias("restored"))
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), (F.col("decoded") == F.col("text")).alias("restored"))
 
 
 STAGES = [

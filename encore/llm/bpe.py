@@ -14,18 +14,19 @@ import heapq
 import json
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 #: Chunks kept per table and worker; a full table starts anew.  Longer chunks aren't kept.
-KEPT_CHUNKS = 250_000
+KEPT_CHUNKS = 150_000
 LONGEST_KEPT = 100
+OUTPUT_BYTES = 4 << 20
 
 _CUT = re.compile(r" (?!\s|\Z)")
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
@@ -152,24 +153,52 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
-def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions (encode, decode) of the byte-level BPE tokenizer file at ``path``.
+def _with_results(
+    docs: DataFrame, column: str, path: str, work: Callable[[ByteLevelBPE, object], tuple], results: dict[str, DataType],
+) -> DataFrame:
+    """``docs`` with the columns ``results`` (name and type) that ``work`` makes of ``column``.
 
-    ``encode`` turns text into binary: the ids as little-endian unsigned 32-bit integers,
-    without begin or end tokens; strings of added tokens inside a text become those
-    tokens.  ``decode`` turns that binary back into text.  Null gives null, and an empty
-    text an empty value.  The file (a vocabulary, so bounded) reaches tasks as a broadcast.
+    Results leave in batches of bounded size, however long the texts of an input batch are.
+    The tokenizer file (a vocabulary, so bounded) reaches tasks as a broadcast.
     """
-    definition = spark.sparkContext.broadcast(read_definition(path))
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(path))
+    at, schema = docs.columns.index(column), StructType([*docs.schema.fields, *(StructField(n, t) for n, t in results.items())])
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        bpe = tokenizer(definition.value)
-        return pd.Series([None if t is None else bpe.encode(t) for t in texts], dtype=object)
+    def piece(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        new = [pa.array(values, pa.binary() if kind == BinaryType() else pa.string()) for values, kind in zip(zip(*rows), results.values())]
+        return pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *results])
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(definition.value)
-        return pd.Series([None if i is None else bpe.decode(i) for i in ids], dtype=object)
+        for batch in batches:
+            start, rows, size = 0, [], 0
+            for value in batch.column(at):
+                rows.append(work(bpe, value.as_py()))
+                size += sum(len(r) for r in rows[-1] if r)
+                if size >= OUTPUT_BYTES:
+                    yield piece(batch.slice(start, len(rows)), rows)
+                    start, rows, size = start + len(rows), [], 0
+            if rows:
+                yield piece(batch.slice(start), rows)
+
+    return docs.mapInArrow(run, schema)
+
+
+def encode_texts(docs: DataFrame, text: str, path: str, ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of ``text`` under the byte-level BPE tokenizer file at ``path``.
+
+    ``ids`` is binary: little-endian unsigned 32-bit integers, without begin or end tokens;
+    strings of added tokens inside a text become those tokens.  ``decoded`` names a column
+    for the text that these ids decode to, for checking.  Null gives null, and an empty
+    text an empty value.  The new names must not be columns of ``docs``.
+    """
+    def work(bpe: ByteLevelBPE, value: str | None) -> tuple:
+        packed = None if value is None else bpe.encode(value)
+        return (packed,) if decoded is None else (packed, None if value is None else bpe.decode(packed))
+
+    return _with_results(docs, text, path, work, {ids: BinaryType()} | ({decoded: StringType()} if decoded else {}))
+
 
-    return encode, decode
+def decode_ids(docs: DataFrame, ids: str, path: str, text: str = "text") -> DataFrame:
+    """Add the text of packed token ids, as ``encode_texts`` makes them; null gives null."""
+    return _with_results(docs, ids, path, lambda bpe, value: (None if value is None else bpe.decode(value),), {text: StringType()})

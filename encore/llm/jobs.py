@@ -62,9 +62,9 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Encode every document and decode it again; digests of both sides show what changed."""
-    encode, decode = bpe.codec(spark, tokenizer_file("byte_bpe_50k.json"))
-    docs = _documents(spark, base).select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
-    return docs.select("doc_id", "ids", decode("ids").alias("decoded")).select(
+    docs = _documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = bpe.encode_texts(docs, "text", tokenizer_file("byte_bpe_50k.json"), decoded="decoded")
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -250,11 +250,16 @@ def _shard(tree: ShardTree, source: int, draw: int, draws: int) -> int:
     return tree.shard(source, permuted(draw, draws, tree.seed + source))
 
 
-def written_order(mixed: DataFrame, key: str, shards: str = "shards", seed: int = 17) -> DataFrame:
-    """One row per draw, each shard's rows together and in random order."""
-    shard, order = free_names(mixed, "shard", "order")
+def written_order(mixed: DataFrame, key: str, shards: str = "shards", seed: int = 17, stretches: int = 16) -> DataFrame:
+    """One row per draw, each shard's rows in random order.
+
+    A shard's order is cut into ``stretches``, so that several tasks share a shard; every
+    stretch is a random part of it and is written in order.
+    """
+    shard, order, stretch = free_names(mixed, "shard", "order", "stretch")
     return (
         mixed.withColumn(shard, F.explode(shards))
         .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(shard), F.col(key)))
-        .repartition(F.col(shard)).sortWithinPartitions(shard, order).drop(order)
+        .withColumn(stretch, F.pmod(F.shiftright(order, 40), F.lit(stretches)))
+        .repartition(F.col(shard), F.col(stretch)).sortWithinPartitions(shard, stretch, order).drop(order, stretch)
     )
