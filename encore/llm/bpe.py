@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-#: Chunks kept per table and worker; a full table starts anew.  Longer chunks aren't kept.
-KEPT_CHUNKS = 150_000
+#: Chunks and pre-tokens kept in a worker's tables; longer ones aren't kept.
+KEPT_CHUNKS, KEPT_PRE_TOKENS = 80_000, 250_000
 LONGEST_KEPT = 100
 OUTPUT_BYTES = 4 << 20
 
@@ -44,18 +44,26 @@ def byte_characters() -> list[str]:
 
 
 class ChunkTable(dict):
-    """Results by chunk, worked out on first sight; ``lead`` is the text before each chunk."""
+    """Results by piece of text, worked out on first sight; ``lead`` is the text before each piece.
 
-    def __init__(self, work: Callable[[str], object], lead: str = "") -> None:
-        super().__init__()
-        self.work, self.lead = work, lead
+    A full table becomes the older one, from which pieces still in use move back, and the
+    rest goes when the next is full.
+    """
 
-    def __missing__(self, chunk: str):
-        result = self.work(self.lead + chunk)
-        if len(chunk) <= LONGEST_KEPT:
-            if len(self) >= KEPT_CHUNKS:
+    def __init__(self, work: Callable[[str], object], lead: str | bytes = "", size: int = KEPT_CHUNKS) -> None:
+        super().__init__()
+        self.work, self.lead, self.size = work, lead, size
+        self.older: dict = {}
+
+    def __missing__(self, piece: str | bytes):
+        result = self.older.pop(piece, None)
+        if result is None:
+            result = self.work(self.lead + piece)
+        if len(piece) <= LONGEST_KEPT:
+            if len(self) >= self.size:
+                self.older = dict(self)
                 self.clear()
-            self[chunk] = result
+            self[piece] = result
         return result
 
 
@@ -75,6 +83,8 @@ class ByteLevelBPE:
         self.bytes_of = {i: bytes(byte_of[c] for c in s) for s, i in self.vocabulary.items()}
         self.bytes_of |= {i: s.encode() for s, i in self.added.items()}
         self.pre_tokens = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
+        self.characters = dict(enumerate(byte_characters()))
+        self._pieces = ChunkTable(self._merged, size=KEPT_PRE_TOKENS)
         self._first = ChunkTable(self._packed)
         self._inner = ChunkTable(self._packed, " ")
 
@@ -83,32 +93,43 @@ class ByteLevelBPE:
         symbols = [self.vocabulary[c] for c in pre_token]
         end = len(symbols)
         symbols.append(-1)
+        join = self.joins.get
+        # A queue entry is rank * end + position, so that equal ranks come from the left.
+        queue = [found[0] * end + i for i in range(end - 1) if (found := join((symbols[i], symbols[i + 1])))]
+        if not queue:
+            return symbols[:-1]
         before, after = list(range(-1, end)), list(range(1, end + 2))
-        joins, queue = self.joins, []
-        for i in range(end - 1):
-            if found := joins.get((symbols[i], symbols[i + 1])):
-                queue.append((found[0], i))
         heapq.heapify(queue)
         while queue:
-            rank, i = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), end)
             j = after[i]
-            found = joins.get((symbols[i], symbols[j])) if j < end else None
+            found = join((symbols[i], symbols[j]))
             if not found or found[0] != rank:
                 continue  # one of the two symbols has been merged since
-            symbols[i], symbols[j] = found[1], -1
+            symbols[i] = joined = found[1]
+            symbols[j] = -1
             after[i] = k = after[j]
             before[k] = i
-            if k < end and (found := joins.get((symbols[i], symbols[k]))):
-                heapq.heappush(queue, (found[0], i))
+            if found := join((joined, symbols[k])):
+                heapq.heappush(queue, found[0] * end + i)
             h = before[i]
-            if h >= 0 and (found := joins.get((symbols[h], symbols[i]))):
-                heapq.heappush(queue, (found[0], h))
+            if h >= 0 and (found := join((symbols[h], joined))):
+                heapq.heappush(queue, found[0] * end + h)
         return [s for s in symbols if s >= 0]
 
-    def _packed(self, chunk: str) -> bytes:
-        ids = [i for pre_token, _ in self.pre_tokens(chunk) for i in self.merge(pre_token)]
+    def split(self, chunk: str) -> list[str]:
+        """Pre-tokens of a chunk, in the vocabulary's byte characters."""
+        if chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha()):  # one run of letters
+            return [chunk.encode().decode("latin-1").translate(self.characters)]
+        return [p for p, _ in self.pre_tokens(chunk)]
+
+    def _merged(self, pre_token: str) -> bytes:
+        ids = self.merge(pre_token)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _packed(self, chunk: str) -> bytes:
+        return b"".join([self._pieces[p] for p in self.split(chunk)])
+
     def each_part(self, text: str):
         """The stretches of ``text`` between added tokens, and those tokens' ids, in order."""
         at = 0

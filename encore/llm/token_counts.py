@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.bpe import ByteLevelBPE, ChunkTable, chunks, read_definition, tokenizer
+from encore.llm.bpe import KEPT_PRE_TOKENS, ByteLevelBPE, ChunkTable, chunks, read_definition, tokenizer
 
 
 def whole_tokens(bpe: ByteLevelBPE) -> frozenset[str]:
@@ -27,11 +27,12 @@ class TokenCounter:
 
     def __init__(self, bpe: ByteLevelBPE, whole: frozenset[str]) -> None:
         self.bpe, self.whole = bpe, whole
+        self._pieces = ChunkTable(lambda p: len(bpe.merge(p)), size=KEPT_PRE_TOKENS)
         self._first = ChunkTable(self._count)
         self._inner = ChunkTable(self._count, " ")
 
     def _count(self, chunk: str) -> int:
-        return sum(1 if p in self.whole else len(self.bpe.merge(p)) for p, _ in self.bpe.pre_tokens(chunk))
+        return sum(1 if p in self.whole else self._pieces[p] for p in self.bpe.split(chunk))
 
     def count(self, text: str) -> int:
         """Number of tokens of a whole text; added tokens inside it count as one each."""

@@ -24,39 +24,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm.bpe import KEPT_CHUNKS, LONGEST_KEPT, read_definition
+from encore.llm.bpe import KEPT_PRE_TOKENS, ChunkTable, byte_characters, read_definition
 
 SEQUENCE, SEQUENCES_PER_BATCH = 1024, 256
 
 
+def _latin_letters(s: str) -> bool:
+    return s.isalpha() and max(s) <= "\xff"
+
+
 class WordEncoder:
-    """Ids of whole texts for a tokenizer that drops white space, so that words encode apart.
+    """Ids of whole texts, for a tokenizer that drops white space and case, and joins no words.
 
-    Words are encoded by the tokenizers library once and kept; a full table starts anew.
+    Words and their parts are encoded by the tokenizers library once and kept.  Latin-1
+    letters have no other form than their lower case, so words of them go straight to the
+    library's BPE model, and marks at their end encode apart.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.model = self.tokenizer.model
+        self.characters = dict(enumerate(byte_characters()))
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
-        self.known: dict[bytes, bytes] = {}
+        self.parts = ChunkTable(self._part, b"", KEPT_PRE_TOKENS)
+        self.words = ChunkTable(self._word, b"")
+
+    def _part(self, part: bytes) -> bytes:
+        s = part.decode()
+        if _latin_letters(s):
+            ids = [t.id for t in self.model.tokenize(s.lower().encode().decode("latin-1").translate(self.characters))]
+        else:
+            ids = self.tokenizer.encode(s, add_special_tokens=False).ids
+        return np.array(ids, self.type).tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        letters = word.rstrip(b".,;:!?#$%&*")
+        if len(letters) < len(word) and _latin_letters(letters.decode()):
+            return self.parts[letters] + self.parts[word[len(letters) :]]
+        return self.parts[word]
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        long = {}
-        if new:
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            packed = {w: np.array(e.ids, self.type).tobytes() for w, e in zip(new, encoded)}
-            if len(known) + len(packed) > KEPT_CHUNKS:
-                packed |= {w: known[w] for w in set(words) if w in known}
-                known.clear()
-            long = {w: p for w, p in packed.items() if len(w) > LONGEST_KEPT or len(packed) > KEPT_CHUNKS}
-            known.update((w, p) for w, p in packed.items() if w not in long)
-        ids = b"".join([long[w] if w in long else known[w] for w in words] if long else map(known.__getitem__, words))
-        return np.frombuffer(ids, self.type)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.encode().split())), self.type)
 
 
 @lru_cache(maxsize=2)
@@ -65,10 +75,10 @@ def _encoder(definition: str) -> WordEncoder:
 
 
 def check_word_tokenizer(definition: str) -> None:
-    """Raise an error unless the tokenizer drops white space and treats words alike anywhere."""
-    encode = lambda s: Tokenizer.from_str(definition).encode(s, add_special_tokens=False).ids
-    if encode(" one\n\ttwo  one ") != encode("one") + encode("two") + encode("one"):
-        raise ValueError("this tokenizer doesn't encode words apart")
+    """Raise an error unless the tokenizer works as ``WordEncoder`` takes for granted."""
+    text = " One\n\ttwo,  Über!? one "
+    if WordEncoder(definition).encode(text).tolist() != Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids:
+        raise ValueError("this tokenizer doesn't encode words apart, in lower case and without white space")
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
