@@ -119,7 +119,7 @@ class ByteLevelBPE:
 
     def split(self, chunk: str) -> list[str]:
         """Pre-tokens of a chunk, in the vocabulary's byte characters."""
-        if chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha()):  # one run of letters
+        if chunk.removeprefix(" ").isalpha():  # one run of letters
             return [chunk.encode().decode("latin-1").translate(self.characters)]
         return [p for p, _ in self.pre_tokens(chunk)]
 
