@@ -25,6 +25,8 @@ def measured_bytes(df: DataFrame) -> int:
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             widths.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + F.lit(8))
+        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            widths.append(F.coalesce(F.octet_length(F.to_json(F.struct(f.name))), F.lit(0)) + F.lit(8))
         else:
             widths.append(F.lit(8))
     row_width = reduce(lambda a, b: a + b, widths, F.lit(16))
@@ -76,6 +78,7 @@ def _salted_left_join(left, right, pairs, salt_buckets, hot_share):
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in lkeys])
     # Hot keys: at least hot_share of all left rows each, so at most 1 / hot_share
     # of them exist; that bound makes the hot-key table safe to broadcast.
+    shared_root(left.sparkSession)
     total = left.count()
     threshold = max(1, int(total * hot_share))
     hot = (
@@ -83,13 +86,14 @@ def _salted_left_join(left, right, pairs, salt_buckets, hot_share):
         .where(F.col("count") >= threshold)
         .select(*[F.col(lc).alias(f"__hot_{i}") for i, lc in enumerate(lkeys)])
         .withColumn("__hot", F.lit(True))
+        .checkpoint()  # found once, used for both sides
     )
     hot_l = F.broadcast(hot)
     lh = left.join(hot_l, reduce(lambda a, b: a & b, [left[lc] == hot_l[f"__hot_{i}"] for i, lc in enumerate(lkeys)]), "left")
     lh = lh.drop(*[f"__hot_{i}" for i in range(len(lkeys))])
     salted_left = lh.withColumn(
         "__salt",
-        F.when(any_null | F.col("__hot").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
+        F.when(any_null | F.col("__hot").isNotNull(), F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets)))
         .otherwise(F.lit(0)).cast("int"),
     ).drop("__hot")
     hot_r = F.broadcast(hot)

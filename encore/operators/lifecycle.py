@@ -162,7 +162,7 @@ def gap_sessions(log: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = HOUR_
     )
 
 
-def user_level_history(log: DataFrame, bucket_ms: int = 24 * HOUR_MS) -> DataFrame:
+def user_level_history(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Validity intervals of each user's account level, one row per run of equal level."""
     rows = _user_rows(log).where(F.col("level").isNotNull()).select(
         "userId", "ts", "level", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__tb")

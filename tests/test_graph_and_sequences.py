@@ -49,6 +49,17 @@ def test_connected_components_match_union_find(spark):
     assert got == {n: uf.find(n) for n, _ in edges}
 
 
+def test_a_long_chain_is_one_group(spark):
+    links = spark.range(400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert set(rows_of(graph.linked_groups(links))) == {(i, 0) for i in range(401)}
+
+
+def test_pagerank_says_when_it_has_not_converged(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError):
+        graph.pagerank(edges, max_iterations=2)
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_song_identity_groups_match_brute_force(spark, request, folder):
     base = request.getfixturevalue(folder)

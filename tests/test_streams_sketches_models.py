@@ -11,6 +11,7 @@ from encore import schemas
 from encore.operators import sketches, star, upserts, usage
 from encore.plans import insight_jobs, landing_jobs, stream_jobs
 from encore.sources import landing, tables
+from encore.streaming import flows
 
 
 def test_stream_songplays_equal_batch_per_event(spark, sf001):
@@ -29,13 +30,23 @@ def test_landing_stream_equals_batch_rules(spark, sf001):
     assert same_bag(rows_of(streamed), rows_of(batch.select(*streamed.columns)))
 
 
+def test_a_gap_of_exactly_thirty_minutes_starts_a_session(spark):
+    rows = [("7", 0, "NextSong", 1), ("7", 1_799_999, "Home", 1), ("7", 3_599_999, "Home", 2)]
+    events = spark.createDataFrame(rows, "userId string, ts long, page string, sessionId long")
+    assert sorted(r["events"] for r in flows.gap_sessions(events).collect()) == [1, 2]
+
+
 def test_stream_dedup_and_late_drop_run(spark, sf001):
-    dedup = stream_jobs.stream_dedup_events(spark, sf001)
-    log = tables.listen_events(spark, sf001).where(F.col("ts").isNotNull())
+    stored = stream_jobs.stream_dedup_events(spark, sf001)
+    timeless = F.col("ts").isNull()
+    assert stored.where(timeless).count() == tables.listen_events(spark, sf001).where(timeless).count()
+    dedup = stored.where(~timeless)
+    log = tables.listen_events(spark, sf001).where(~timeless)
     assert dedup.count() <= log.count()
     assert dedup.count() >= log.drop("file_path").distinct().count()
     late = stream_jobs.stream_late_drop(spark, sf001)
     assert late.agg(F.sum("plays")).first()[0] <= usage.plays(log).count()
+    assert late.count() == usage.plays(log).select(F.window(F.timestamp_millis("ts"), "10 minutes")).distinct().count()
 
 
 def test_listener_estimates_within_five_percent(spark, sf01):
