@@ -1,4 +1,4 @@
-"""Merges into stored dimensions: users from the log, songs from the landing zone."""
+"""Merges into stored dimensions: users from the log, songs and artists from the landing zone."""
 
 from __future__ import annotations
 
@@ -34,3 +34,16 @@ def songs_upsert(songs: DataFrame, updates: DataFrame) -> DataFrame:
     keys = upd.select("song_id")
     kept = songs.join(keys, null_safe_equal(songs, keys, ["song_id"]), "left_anti")
     return upd.unionByName(kept.select(*schemas.SONG_COLUMNS, F.lit("catalog").alias("source")))
+
+
+def artists_upsert(artists: DataFrame, updates: DataFrame) -> DataFrame:
+    """The artist dimension merged with catalog updates (latest ``modified_at`` wins).
+
+    ``updates`` holds parsed catalog records with ``modified_at``.
+    """
+    upd = one_row_per_key(
+        updates.select("modified_at", *schemas.ARTIST_COLUMNS), ["artist_id"], latest_first=["modified_at"],
+    ).select(*schemas.ARTIST_COLUMNS)
+    keys = upd.select("artist_id")
+    kept = artists.join(keys, null_safe_equal(artists, keys, ["artist_id"]), "left_anti")
+    return upd.unionByName(kept.select(*schemas.ARTIST_COLUMNS))

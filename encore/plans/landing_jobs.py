@@ -179,7 +179,8 @@ def apply_landing_batch(spark: SparkSession, lines: DataFrame, catalog: DataFram
 
     Lines already recorded in the star's ``loaded_lines`` ledger are skipped,
     failing lines go to ``quarantine``, new activity becomes songplays
-    (one per event, appended), and users and songs are merged and republished.
+    (one per event, appended under ids above the stored ones) and time rows, and
+    users, songs and artists are merged and republished.
     """
     ledger_path = f"{root}/loaded_lines.parquet"
     seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
@@ -194,7 +195,10 @@ def apply_landing_batch(spark: SparkSession, lines: DataFrame, catalog: DataFram
         good = checked.where(F.col("reason").isNull()).drop("reason")
         events = landing.parse_records(good.where(F.col("file_path").startswith(landing.LOG_PREFIX)), schemas.LOG_FIELDS)
         plays = star.songplays(events, catalog, one_per_event=True)
-        obs_plays = star_store.append_table(plays, root, "songplays")
+        highest = star_store.read_table(spark, root, "songplays").agg(F.max("songplays_id")).first()[0] or 0
+        numbered = plays.withColumn("songplays_id", F.col("songplays_id") + F.lit(highest))
+        obs_plays = star_store.append_table(numbered, root, "songplays")
+        obs_time = star_store.append_table(star.time_table(events), root, "time")
 
         stored_users = star_store.read_table(spark, root, "users")
         users = upserts.users_upsert(stored_users, events).drop("source")
@@ -207,14 +211,18 @@ def apply_landing_batch(spark: SparkSession, lines: DataFrame, catalog: DataFram
         stored_songs = star_store.read_table(spark, root, "songs").select(*schemas.SONG_COLUMNS)
         songs = upserts.songs_upsert(stored_songs, records).drop("source")
         obs_songs = star_store.replace_from_itself(songs, root, "songs")
+        artists = upserts.artists_upsert(star_store.read_table(spark, root, "artists"), records)
+        obs_artists = star_store.replace_from_itself(artists, root, "artists")
 
         checked.select("file_path", "line_no").write.mode("append").parquet(ledger_path)
         counts = {
             "lines": tally["n"],
             "quarantined": tally["bad"],
             "songplays_appended": obs_plays,
+            "time_appended": obs_time,
             "users_stored": obs_users,
             "songs_stored": obs_songs,
+            "artists_stored": obs_artists,
         }
     finally:
         checked.unpersist()
@@ -231,6 +239,7 @@ def landing_incremental_load(spark: SparkSession, base: str) -> DataFrame:
     loads.load_catalog(cat, root)
     log = tables.listen_events(spark, base)
     star_store.write_table(star.songplays(log, cat, one_per_event=True), root, "songplays")
+    star_store.write_table(star.time_table(log), root, "time")
     star_store.write_table(tables.user_snapshot(spark, base), root, "users")
     start_ledger(spark, root)
     lines = tables.landing_lines(spark, base)

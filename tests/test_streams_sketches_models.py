@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from conftest import duck_rows, rows_of, same_bag
 from encore import schemas
-from encore.operators import sketches, star, upserts, usage
-from encore.plans import insight_jobs, landing_jobs, stream_jobs
-from encore.sources import landing, tables
+from encore.operators import models, sketches, star, upserts, usage
+from encore.plans import insight_jobs, landing_jobs, loads, stream_jobs
+from encore.sources import landing, star_store, tables
 from encore.streaming import flows
 
 
@@ -100,11 +100,39 @@ def test_upgrade_scores_and_segments(spark, sf01):
     scores = insight_jobs.upgrade_propensity(spark, sf01)
     vals = [r["upgrade_probability"] for r in scores.collect()]
     assert vals and all(0.0 <= v <= 1.0 for v in vals)
+    last = {}
+    for r in tables.listen_events(spark, sf01).where("userId <> '' AND ts IS NOT NULL AND level IS NOT NULL").select("userId", "ts", "level").collect():
+        last[r.userId] = max(last.get(r.userId, (0, "")), (r.ts, r.level))
+    assert sorted(r["userId"] for r in scores.collect()) == sorted(u for u, (_, level) in last.items() if level == "free")
     seg = insight_jobs.listener_segments(spark, sf01)
     assert seg.count() == seg.select("userId").distinct().count()
     assert seg.select("segment").distinct().count() <= 5
 
 
+def test_upgrade_scores_rank_later_upgrades(spark, sf01):
+    log = spark.read.parquet(f"{sf01}/panel_events.parquet").withColumn("registration", F.lit(None).cast("double"))
+    cut = log.agg(F.max("ts")).first()[0] // models.DAY_MS * models.DAY_MS - 14 * models.DAY_MS
+    scores = models.upgrade_propensity(log.where(F.col("ts") < cut))
+    upgraded = {r.userId for r in log.where((F.col("ts") >= cut) & (F.col("page") == "SubmitUpgrade")).collect()}
+    rows = [(r.upgrade_probability, r.userId in upgraded) for r in scores.collect()]
+    pairs = [(a > b) + (a == b) / 2 for a, up in rows if up for b, other in rows if not other]
+    assert pairs and sum(pairs) / len(pairs) > 0.5
+
+
+def test_landing_batch_keeps_the_star_whole(spark, sf001, tmp_path):
+    root, cat, log = str(tmp_path), tables.song_files(spark, sf001), tables.listen_events(spark, sf001)
+    loads.load_catalog(cat.limit(20), root)
+    loads.load_activity(log, cat, root, one_per_event=True)
+    landing_jobs.start_ledger(spark, root)
+    counts = landing_jobs.apply_landing_batch(spark, tables.landing_lines(spark, sf001), cat, root)
+    plays, times = (star_store.read_table(spark, root, t) for t in ("songplays", "time"))
+    assert counts["songplays_appended"] > 0
+    assert plays.count() == plays.select("songplays_id").distinct().count()
+    assert plays.join(times, plays["start_time"] == times["datetime"], "left_anti").count() == 0
+    songs, artists = (star_store.read_table(spark, root, t) for t in ("songs", "artists"))
+    assert songs.where("artist_id IS NOT NULL").join(artists, "artist_id", "left_anti").count() == 0
+
+
 def test_users_upsert_laws(spark, odd):
     snap, log = tables.user_snapshot(spark, odd), tables.listen_events(spark, odd)
     merged = upserts.users_upsert(snap, log)
