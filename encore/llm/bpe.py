@@ -82,7 +82,9 @@ class ByteLevelBPE:
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         self.bytes_of = {i: bytes(byte_of[c] for c in s) for s, i in self.vocabulary.items()}
         self.bytes_of |= {i: s.encode() for s, i in self.added.items()}
-        self.pre_tokens = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
+        # Only the pre-tokenizer is needed here, so the vocabulary isn't loaded a second time.
+        bare = {"version": spec["version"], "pre_tokenizer": spec["pre_tokenizer"], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.pre_tokens = Tokenizer.from_str(json.dumps(bare)).pre_tokenizer.pre_tokenize_str
         self.characters = dict(enumerate(byte_characters()))
         self._pieces = ChunkTable(self._merged, size=KEPT_PRE_TOKENS)
         self._first = ChunkTable(self._packed)

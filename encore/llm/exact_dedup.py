@@ -23,6 +23,7 @@ from encore.llm.columns import free_names
 FAN_OUT_BITS = 4
 TABLE_BYTES = 64 << 20
 OUTPUT_BYTES = 8 << 20
+ROWS_AT_ONCE = 100
 
 
 class TextTable:
@@ -126,8 +127,9 @@ def keep_one_per_text(
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
         for batch in batches:
-            for r in zip(*[c.to_pylist() for c in batch.columns]):
-                yield r[at_hash], r[at_text] or "", r[at_copies], (r[at_prefer] is not None, r[at_prefer], r[at_tie]), r
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                for r in zip(*[c.to_pylist() for c in batch.slice(start, ROWS_AT_ONCE).columns]):
+                    yield r[at_hash], r[at_text] or "", r[at_copies], (r[at_prefer] is not None, r[at_prefer], r[at_tie]), r
 
     def written(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

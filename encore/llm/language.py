@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,8 +136,8 @@ def identify(docs: DataFrame, text: Column, network: ByteNetwork | None) -> Colu
         return unknown
     shared = docs.sparkSession.sparkContext.broadcast(network)  # a few thousand numbers
 
-    @F.pandas_udf("lang string, score double")
-    def likeliest(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang string, score double")
+    def likeliest(texts: pa.Array) -> pa.Array:
         net = shared.value
         out: list[tuple[str, float]] = []
         held: list[np.ndarray] = []
@@ -151,10 +151,11 @@ def identify(docs: DataFrame, text: Column, network: ByteNetwork | None) -> Colu
                 held.clear()
 
         for t in texts:
-            held.append(windows((t or "").encode()))
+            held.append(windows((t.as_py() or "").encode()))
             if len(held) >= 1000 or len(held[-1]) > 1000:
                 classify()
         classify()
-        return pd.DataFrame(out, columns=["lang", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array([lang for lang, _ in out], pa.string()), pa.array([score for _, score in out], pa.float64())], names=["lang", "score"])
 
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), likeliest(text)).otherwise(unknown)

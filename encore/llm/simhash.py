@@ -16,7 +16,6 @@ from functools import lru_cache
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -39,20 +38,20 @@ def fingerprint(text: str | None, width: int) -> int:
         return 0
     shingles = zip(*[words[i:] for i in range(min(width, len(words)))])
     digests = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
+    hashes = np.frombuffer(digests, np.uint8).reshape(-1, 8)
     # Sums of up to 255 rows fit a byte, which numpy adds fastest.
     counts = np.zeros(64, np.int64)
-    for at in range(0, len(bits), 255):
-        counts += bits[at : at + 255].sum(axis=0, dtype=np.uint8)
-    return int.from_bytes(np.packbits(2 * counts > len(bits)).tobytes(), "big", signed=True)
+    for at in range(0, len(hashes), 255):
+        counts += np.unpackbits(hashes[at : at + 255], axis=1).sum(axis=0, dtype=np.uint8)
+    return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big", signed=True)
 
 
 def simhash(text: Column, width: int = 3) -> Column:
     """Fingerprint of a text column; null counts as an empty text, whose fingerprint is 0."""
 
-    @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(t.as_py(), width) for t in texts), pa.int64())
 
     return prints(text)
 
