@@ -21,10 +21,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.columns import free_names
+from encore.workspace import shared_root
 
 HASH_BITS, CELL_BITS = 60, 12
 
@@ -204,15 +206,17 @@ def mix_sources(
     rank, hash_, size_, source_size, target, shards_ = free_names(
         docs, "rank", "hash", "size", "source_size", "target", "shards")
     sized = docs.select(F.col(source).cast("string").alias("source"), document_hash(F.col(key), seed).alias("hash"), size.cast("long").alias("size"))
+    shared_root(spark)
+    sized = sized.checkpoint()  # a few bytes a document, read once for each step of the search
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sources = [Source(r["source"], r["size"]) for r in sorted(totals, key=lambda r: (r["source"] is None, r["source"] or ""))]
     for s, t in zip(sources, targets([s.name for s in sources], [s.size for s in sources])):
         s.target, s.passes = t, int(t // s.size) if s.size else 0
         s.blocks = max(1, math.ceil(s.size / block_size))
-    table = spark.createDataFrame(
-        [(i, s.name, s.size, float(s.target)) for i, s in enumerate(sources)],
-        f"{rank} int, source string, {source_size} long, {target} double",
-    )
+    table = spark.createDataFrame(pa.table({  # from Arrow, which needs no Python workers to read it
+        rank: pa.array(range(len(sources)), pa.int32()), "source": pa.array([s.name for s in sources], pa.string()),
+        source_size: pa.array([s.size for s in sources], pa.int64()), target: pa.array([s.target for s in sources], pa.float64()),
+    }))
     ranked = sized.join(F.broadcast(table), sized["source"].eqNullSafe(table["source"])).select(F.col(rank).alias("rank"), "hash", "size")
     _find_cuts(ranked, sources)
 
@@ -258,7 +262,8 @@ def written_order(mixed: DataFrame, key: str, shards: str = "shards", seed: int
     """
     shard, order, stretch = free_names(mixed, "shard", "order", "stretch")
     return (
-        mixed.withColumn(shard, F.explode(shards))
+        # An inner explode would add a filter on the array below it, and with it work out the shards twice.
+        mixed.withColumn(shard, F.explode_outer(shards)).where(F.col(shard).isNotNull())
         .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(shard), F.col(key)))
         .withColumn(stretch, F.pmod(F.shiftright(order, 40), F.lit(stretches)))
         .repartition(F.col(shard), F.col(stretch)).sortWithinPartitions(shard, stretch, order).drop(order, stretch)
