@@ -27,8 +27,11 @@ FORMATS = {
     "date": r"(?<![\d.-])(?:(?:1[89]|20|21)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:1[89]|20|21)\d\d)(?![\d-]|[./]\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\d+(-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])",
     "security number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\d-]|\.\d)",
 }
+#: Numbers written like a card's, without and with gaps, and what may not stand before and after them.
+UNBROKEN = r"\d{13,19}"
+GROUPED = r"\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5}"
+BEFORE_CARD, AFTER_CARD = r"(?<![\d.-])", r"(?![\d-]|\.\d)"
 
 
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)  # 400 years of the calendar have 189 * 773 days
@@ -103,11 +106,33 @@ def _check_sum(body: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(body), ""), weighed), F.lit(0), lambda a, x: a + x)
 
 
+def _check_digit(body: Column) -> Column:
+    """The digit that makes ``body`` pass the Luhn check."""
+    return F.pmod(-_check_sum(body), F.lit(10)).cast("string")
+
+
 def _permuted_card(digits: Column, key: str) -> Column:
-    """Permute all but the last digit, which moves so that the Luhn check comes out as before."""
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    new = _permuted_digits(body, key, "card")
-    return F.concat(new, F.pmod(F.right(digits, F.lit(1)).cast("int") + _check_sum(body) - _check_sum(new), F.lit(10)).cast("string"))
+    """Permute all but the last digit, which becomes the new check digit."""
+    new = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    return F.concat(new, _check_digit(new))
+
+
+def _passes_check(value: Column) -> Column:
+    """Whether the digits of ``value`` pass the Luhn check, as a card number's do."""
+    digits = F.regexp_replace(value, r"\D", "")
+    return F.right(digits, F.lit(1)) == _check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1))
+
+
+def _value_pattern(text: Column) -> Column:
+    """The pattern by which the personal values in ``text`` are found.
+
+    A card number or an address can begin within groups of digits that only look like a card
+    number, so of grouped numbers the pattern lists those that pass the check.  Nothing begins
+    within an unbroken number; these are all found, and checked afterwards.
+    """
+    alike = F.regexp_extract_all(text, F.lit(f"{BEFORE_CARD}(?=({GROUPED}){AFTER_CARD})"), 1)
+    cards = F.concat(F.array(F.lit(UNBROKEN)), F.filter(F.array_distinct(alike), _passes_check))
+    return F.concat(F.lit("|".join(FORMATS.values()) + f"|{BEFORE_CARD}(?:"), F.array_join(cards, "|"), F.lit(f"){AFTER_CARD}"))
 
 
 def _refilled(value: Column, digits: Column) -> Column:
@@ -150,7 +175,7 @@ def _permuted_address(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by ``FORMATS``."""
+    """The pseudonym of one value of the ``FORMATS``, or of a card number."""
     digits = F.regexp_replace(value, r"\D", "")
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^", 0)
     local = F.substr(value, F.length(country) + 1)
@@ -169,15 +194,16 @@ def pseudonymize(docs: DataFrame, text: str, key: str, replaced: str = "replaced
     """``docs`` with every personal value in ``text`` replaced by its pseudonym.
 
     Adds ``replaced``, the number of values found (underscores are added if the name is
-    taken).  Null stays null with 0 values; a text without such values stays as it is.
+    taken).  Null stays null with 0 values; a text without such values stays as it is, and so
+    do order numbers, times and the like that only look like a card number.
     Whoever has ``key`` can link pseudonyms to values, so it is kept apart from the data.
     """
-    replaced, found = free_names(docs, replaced, "found")
-    pattern = "|".join(FORMATS.values())
-    values = F.when(F.col(text).rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array().cast("array<string>"))
+    replaced, found, pattern = free_names(docs, replaced, "found", "pattern")
+    personal = lambda v: ~v.rlike(f"^{UNBROKEN}$") | _passes_check(v)
+    values = F.when(F.col(text).rlike("[0-9@]"), F.regexp_extract_all(text, F.col(pattern), 0)).otherwise(F.array().cast("array<string>"))
     parts = F.zip_with(
-        F.split(text, pattern, -1), F.transform(F.col(found), lambda v: pseudonym(v, key)),
+        F.split(text, F.col(pattern), -1), F.transform(F.col(found), lambda v: F.when(personal(v), pseudonym(v, key)).otherwise(v)),
         lambda between, value: F.concat(between, F.coalesce(value, F.lit(""))))
-    marked = docs.withColumn(found, values)
+    marked = docs.withColumn(pattern, _value_pattern(F.col(text))).withColumn(found, values)
     new = F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(F.col(text))
-    return marked.select(*[new.alias(c) if c == text else F.col(c) for c in docs.columns], F.size(found).alias(replaced))
+    return marked.select(*[new.alias(c) if c == text else F.col(c) for c in docs.columns], F.size(F.filter(found, personal)).alias(replaced))

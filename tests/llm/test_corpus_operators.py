@@ -230,6 +230,22 @@ def test_pseudonyms_keep_the_format_and_link_documents(spark, odd_docs):
     assert all(r["text"] == ODD_TEXTS[r["doc_id"]] and r["replaced"] == 0 for r in clean)
 
 
+def test_only_numbers_that_pass_the_check_are_cards(spark):
+    # Made-up numbers: order number, time in milliseconds and groups with a wrong check digit.
+    others = ["4111111111111112", "1700000000001", "4111 1111 1111 1112", "3782-822463-10006", "2024 2025 2026 2027 2028 2029"]
+    # Made-up values that begin within a card-like run of other numbers.
+    hidden = ["2023 ~4111 1111 1111 1111", "1234 5678 9012 ~3456.jo@mail.example.org", "4111111111111112 ~4111111111111111", "1 2 2023 ~3782 822463 10005~ 7",
+              "1234-5678-9012-~3456abcdef0123456789abcdef012345"]
+    texts = [f"no {v}, b" for v in others] + [f"no {v.replace('~', '')}, b" for v in hidden]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pseudonyms.pseudonymize(docs, "text", "key").orderBy("doc_id").collect()
+    assert [(r["text"], r["replaced"]) for r in rows[: len(others)]] == [(t, 0) for t in texts[: len(others)]]
+    for r, marked in zip(rows[len(others) :], hidden):
+        before, value = f"no {marked}".split("~")[:2]
+        assert r["replaced"] == 1 and r["text"].startswith(before) and value not in r["text"], r
+        assert re.search("[@a-f]", value) or luhn(r["text"][len(before) : len(before) + len(value)]) == 0
+
+
 def test_permutations_are_one_to_one(spark):
     number = pseudonyms.permuted_number(F.col("id"), F.lit(21).cast("bigint"), F.lit(10).cast("bigint"), "k", "test")
     assert sorted(r[0] for r in spark.range(210).select(number).collect()) == list(range(210))
