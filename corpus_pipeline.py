@@ -18,8 +18,13 @@ from encore.workspace import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents whose language the network can tell; null texts and those without a letter go."""
+    """Documents whose language the network can tell; null texts and those without a letter go.
+
+    Without labelled texts there is no network, and every text with a letter stays.
+    """
     network = language.fit(docs, "text", "lang", "doc_id")
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.identify(docs, F.col("text"), network)["lang"] != language.UNKNOWN)
 
 

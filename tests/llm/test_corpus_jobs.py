@@ -45,6 +45,12 @@ def test_pipeline_stages_take_effect_and_keep_the_columns(spark, odd):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).where("restored").count() == docs.count() > before
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark, odd):
+    texts = ["some words", "日本語", None, "", " 12 !", "x"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, odd).collect()) == [0, 1, 5]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stages_take_an_empty_table(spark, sf001, name, stage):
     assert stage(spark, spark.read.parquet(f"{sf001}/documents.parquet").where("false"), sf001).count() == 0
