@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, exact_dedup, language, mixing, pseudonyms, quality, simhash, token_counts, token_files, top_k
+from encore.llm import bpe, exact_dedup, language, mixing, posting_lists, pseudonyms, quality, simhash, token_counts, token_files, top_k
 from encore.llm.samples import even_sample
 from encore.workspace import run_folder
 
@@ -131,3 +131,9 @@ def document_quality(spark: SparkSession, base: str, labels_per_class: int = 400
     trees = quality.train(np.array([r[1] for r in rows]), np.array([float(r[0]) for r in rows])) if rows else quality.UNTRAINED
     return docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(spark, F.col("text"), trees).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def approximate_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one, by inner product."""
+    rows = spark.read.parquet(f"{base.rstrip('/')}/embeddings.parquet")
+    return posting_lists.nearest_neighbours(rows, "vec_id", "embedding", F.col("vec_id") % 20 == 0, NEIGHBOURS)
