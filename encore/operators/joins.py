@@ -3,7 +3,8 @@
 A broadcast is used only after measuring the small side; beyond the limit the
 join shuffles both sides, and keys that are NULL (they can never match) or hot
 (one key may carry a large share of the rows) are spread over ``salt_buckets``
-partitions, with the matching right rows replicated to every salt.
+partitions, with the matching right rows replicated to every salt.  Hot keys
+are known by their hashes; keys that share a hash are merely spread too.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from encore.workspace import shared_root
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+#: A key is hot from this share of the rows on, so there are at most so many hot keys.
+HOT_SHARE, MOST_HOT_KEYS, TRACKED = 0.001, 1000, 16_384
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -43,14 +46,30 @@ def _equalities(left: DataFrame, right: DataFrame, pairs) -> Column:
     return reduce(lambda a, b: a & b, [left[lc] == right[rc] for lc, rc in pairs])
 
 
+def frequent_keys(columns: list[str]) -> Column:
+    """Aggregate: hashes of about the most frequent values of ``columns``, with their counts.
+
+    It keeps ``TRACKED`` values at a time, so it is bounded, combines on the map side, and can
+    be observed while the rows are read for something else.
+    """
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    return F.call_function("approx_top_k", F.when(known, F.xxhash64(*columns)), F.lit(MOST_HOT_KEYS), F.lit(TRACKED))
+
+
+def hot_among(frequent: list, rows: int, hot_share: float = HOT_SHARE) -> list[int]:
+    """The hashes that ``frequent_keys`` found for at least ``hot_share`` of all ``rows``."""
+    return [r["item"] for r in frequent or [] if r["item"] is not None and r["count"] >= max(2, rows * hot_share)]
+
+
 def left_join(
     left: DataFrame,
     right: DataFrame,
     pairs: list[tuple[str, str]],
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salt_buckets: int = 64,
-    hot_share: float = 0.001,
+    hot_share: float = HOT_SHARE,
     broadcast: bool | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left.l1 = right.r1 AND ...`` (NULL never matches).
 
@@ -58,7 +77,9 @@ def left_join(
     (right columns must not clash with left ones).  Row multiplicity is exact:
     a left row matching m right rows gives m rows, or one NULL-padded row.
     ``broadcast`` passes a decision the caller already measured (for example
-    once before an iterative loop over same-sized tables).
+    once before an iterative loop over same-sized tables), and ``hot`` the
+    hashes of hot keys that the caller already knows.  Without it, a join too
+    large to broadcast reads ``left`` once more to find them.
     """
     if broadcast is None:
         # The small side is checkpointed (to the shared checkpoint folder) so
@@ -69,39 +90,20 @@ def left_join(
         broadcast = fits_broadcast(right, max_broadcast_bytes)
     if broadcast:
         return left.join(F.broadcast(right), _equalities(left, right, pairs), "left")
-    return _salted_left_join(left, right, pairs, salt_buckets, hot_share)
-
-
-def _salted_left_join(left, right, pairs, salt_buckets, hot_share):
-    lkeys = [lc for lc, _ in pairs]
-    rkeys = [rc for _, rc in pairs]
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in lkeys])
-    # Hot keys: at least hot_share of all left rows each, so at most 1 / hot_share
-    # of them exist; that bound makes the hot-key table safe to broadcast.
-    shared_root(left.sparkSession)
-    total = left.count()
-    threshold = max(1, int(total * hot_share))
-    hot = (
-        left.where(~any_null).groupBy(*lkeys).count()
-        .where(F.col("count") >= threshold)
-        .select(*[F.col(lc).alias(f"__hot_{i}") for i, lc in enumerate(lkeys)])
-        .withColumn("__hot", F.lit(True))
-        .checkpoint()  # found once, used for both sides
-    )
-    hot_l = F.broadcast(hot)
-    lh = left.join(hot_l, reduce(lambda a, b: a & b, [left[lc] == hot_l[f"__hot_{i}"] for i, lc in enumerate(lkeys)]), "left")
-    lh = lh.drop(*[f"__hot_{i}" for i in range(len(lkeys))])
-    salted_left = lh.withColumn(
-        "__salt",
-        F.when(any_null | F.col("__hot").isNotNull(), F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets)))
-        .otherwise(F.lit(0)).cast("int"),
-    ).drop("__hot")
-    hot_r = F.broadcast(hot)
-    rh = right.join(hot_r, reduce(lambda a, b: a & b, [right[rc] == hot_r[f"__hot_{i}"] for i, rc in enumerate(rkeys)]), "left")
-    rh = rh.drop(*[f"__hot_{i}" for i in range(len(rkeys))])
-    salted_right = rh.withColumn(
-        "__rsalt",
-        F.explode(F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("__hot")
-    cond = _equalities(salted_left, salted_right, pairs) & (salted_left["__salt"] == salted_right["__rsalt"])
-    return salted_left.join(salted_right, cond, "left").drop("__salt", "__rsalt")
+    keys = [l for l, _ in pairs]
+    if hot is None:
+        rows, frequent = left.agg(F.count(F.lit(1)), frequent_keys(keys)).first()
+        hot = hot_among(frequent, rows, hot_share)
+    return _salted_left_join(left, right, pairs, salt_buckets, hot)
+
+
+def _salted_left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], salt_buckets: int, hot: list[int]) -> DataFrame:
+    any_null = reduce(lambda a, b: a | b, [F.col(l).isNull() for l, _ in pairs])
+    alike = [F.col(r).cast(left.schema[l].dataType) for l, r in pairs]  # equal numbers of other types hash differently
+    spread = F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets))
+    is_hot = lambda key: F.xxhash64(*key).isin(hot) if hot else F.lit(False)
+    salted = left.withColumn("__salt", F.when(any_null | is_hot([l for l, _ in pairs]), spread).otherwise(0).cast("int"))
+    every = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    copies = right.withColumn("__rsalt", F.explode(F.when(is_hot(alike), every).otherwise(F.array(F.lit(0)))))
+    cond = _equalities(salted, copies, pairs) & (salted["__salt"] == copies["__rsalt"])
+    return salted.join(copies, cond, "left").drop("__salt", "__rsalt")

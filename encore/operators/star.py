@@ -8,13 +8,14 @@ with one row per timestamped event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import calendar
 from encore.operators.dedup import one_row_per_key
-from encore.operators.joins import DEFAULT_BROADCAST_BYTES, left_join
+from encore.operators.joins import DEFAULT_BROADCAST_BYTES, HOT_SHARE, fits_broadcast, frequent_keys, hot_among, left_join
+from encore.workspace import shared_root
 
 MATCH_PAIRS = [("artist", "artist_name"), ("song", "title"), ("length", "duration")]
 
@@ -55,16 +56,22 @@ def catalog_match_keys(catalog: DataFrame) -> DataFrame:
     ).select("artist_name", "title", "duration", "song_id", "artist_id")
 
 
-def _per_event_share(events: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    # k = number of events sharing each event's millisecond.  Only shared
-    # milliseconds are kept in the lookup, which the map-side pre-aggregation
-    # builds without ever sorting a hot millisecond in one task.
-    shared = (
-        events.groupBy("ts").count().where(F.col("count") > 1)
-        .select(F.col("ts").alias("__ts"), F.col("count").alias("__k"))
-    )
-    joined = left_join(events, shared, [("ts", "__ts")], max_broadcast_bytes)
-    return joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts")
+def _with_shared_milliseconds(events: DataFrame, max_broadcast_bytes: int) -> tuple[DataFrame, list[int]]:
+    """Events with ``__k``, the number of events in their millisecond, and the hot keys of the catalog match.
+
+    One pass counts the milliseconds and observes the keys.  Only shared milliseconds are
+    kept in the lookup, and counts are combined on the map side, so that no task gathers a hot one.
+    """
+    seen = Observation()
+    match = [l for l, _ in MATCH_PAIRS]
+    counts = events.observe(seen, F.count(F.lit(1)).alias("rows"), frequent_keys(match).alias("frequent")).groupBy("ts").count()
+    shared_root(events.sparkSession)
+    shared = counts.where(F.col("count") > 1).select(F.col("ts").alias("__ts"), F.col("count").alias("__k")).checkpoint()
+    rows = int(seen.get["rows"])
+    small = fits_broadcast(shared, max_broadcast_bytes)
+    hot = [] if small else [r[0] for r in shared.where(F.col("__k") >= max(2, rows * HOT_SHARE)).select(F.xxhash64("__ts")).collect()]
+    joined = left_join(events, shared, [("ts", "__ts")], broadcast=small, hot=hot)
+    return joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts"), hot_among(seen.get["frequent"], rows)
 
 
 def songplays(
@@ -83,12 +90,12 @@ def songplays(
     events = activity.where(F.col("ts").isNotNull()).select(
         "ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song", "length"
     )
-    keys = catalog_match_keys(catalog)
+    keys, hot = catalog_match_keys(catalog), None
     if one_per_event:
         keys = one_row_per_key(keys, ["artist_name", "title", "duration"])
     else:
-        events = _per_event_share(events, max_broadcast_bytes)
-    matched = left_join(events, keys, MATCH_PAIRS, max_broadcast_bytes)
+        events, hot = _with_shared_milliseconds(events, max_broadcast_bytes)
+    matched = left_join(events, keys, MATCH_PAIRS, max_broadcast_bytes, hot=hot)
     if not one_per_event:
         # The millisecond fan-out depends only on the event, so it is applied
         # after the catalog join instead of joining a time table.

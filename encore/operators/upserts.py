@@ -9,17 +9,20 @@ from encore import schemas
 from encore.operators.dedup import null_safe_equal, one_row_per_key
 
 
-def users_upsert(snapshot: DataFrame, log: DataFrame) -> DataFrame:
+def users_upsert(stored: DataFrame, log: DataFrame) -> DataFrame:
     """Stored users merged with the log: a user seen in the log takes its latest event.
 
-    Users only in the snapshot keep their stored row.  NULL and '' are keys
-    like any other (matched NULL-safely).
+    Returns the user columns, ``last_ts`` (the time of the event they come from) and
+    ``source`` ('log' or 'snapshot').  If ``stored`` has ``last_ts``, later stored users stay
+    as they are, so that events may arrive in any order.  NULL and '' are keys like any other.
     """
-    latest = one_row_per_key(log.select(*schemas.USER_COLUMNS, "ts"), ["userId"], latest_first=["ts"])
-    from_log = latest.select(*schemas.USER_COLUMNS, F.lit("log").alias("source"))
-    keys = from_log.select("userId")
-    kept = snapshot.join(keys, null_safe_equal(snapshot, keys, ["userId"]), "left_anti")
-    return from_log.unionByName(kept.select(*schemas.USER_COLUMNS, F.lit("snapshot").alias("source")))
+    known = stored if "last_ts" in stored.columns else stored.withColumn("last_ts", F.lit(None).cast("long"))
+    latest = one_row_per_key(log.select(*schemas.USER_COLUMNS, F.col("ts").alias("last_ts")), ["userId"], latest_first=["last_ts"])
+    of = lambda df, source: df.select(F.struct(*schemas.USER_COLUMNS, "last_ts", F.lit(source).alias("source")).alias(source))
+    new, old = of(latest, "log"), of(known, "snapshot")
+    both = new.join(old, new["log.userId"].eqNullSafe(old["snapshot.userId"]), "full")
+    older = F.col("log").isNull() | F.coalesce(F.col("snapshot.last_ts") > F.coalesce("log.last_ts", F.lit(-(2**63))), F.lit(False))
+    return both.select(F.when(older, F.col("snapshot")).otherwise(F.col("log")).alias("user")).select("user.*")
 
 
 def songs_upsert(songs: DataFrame, updates: DataFrame) -> DataFrame:

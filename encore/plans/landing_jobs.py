@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import schemas
 from encore.operators import star, upserts
@@ -13,6 +14,13 @@ from encore.plans import loads
 from encore.sources import landing, star_store, tables
 from encore.workspace import run_folder
 
+logger = logging.getLogger(__name__)
+
+
+def _with(schema: T.StructType, **more: T.DataType) -> T.StructType:
+    """``schema`` with further columns."""
+    return T.StructType(schema.fields + [T.StructField(n, t) for n, t in more.items()])
+
 
 # ---------------------------------------------------------------- result SQL (DuckDB JSON functions)
 
@@ -29,7 +37,7 @@ def _value_sql(field: str, dtype) -> str:
     kind = f"json_type(line, '$.\"{field}\"')"
     name = dtype.simpleString()
     value = (f"line ->> '$.\"{field}\"'" if name == "string"
-             else f"CAST(json_extract(line, '$.\"{field}\"') AS {'BIGINT' if name == 'bigint' else 'DOUBLE'})")
+             else f"TRY_CAST(json_extract(line, '$.\"{field}\"') AS {'BIGINT' if name == 'bigint' else 'DOUBLE'})")
     return f"CASE WHEN obj AND {_fits_sql(kind, dtype)} THEN {value} END AS {field}"
 
 
@@ -107,14 +115,30 @@ def landing_parse(spark: SparkSession, base: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Landing lines that must be quarantined, with the first rule each breaks.
 
-    The failing lines are also written to a quarantine table, and the passing
-    ones are what loading goes on with.
+    Each line is checked once.  The failing ones are written to a quarantine table, and the
+    others to the table that loads go on with.
     """
-    root = run_folder(spark, "quarantine")
-    checked = landing.with_reason(tables.landing_lines(spark, base))
-    failing = checked.where(F.col("reason").isNotNull())
-    failing.write.mode("overwrite").parquet(f"{root}/quarantine.parquet")
-    return spark.read.parquet(f"{root}/quarantine.parquet").select("file_path", "line_no", "reason")
+    return split_lines(tables.landing_lines(spark, base), run_folder(spark, "quarantine"))[0].select("file_path", "line_no", "reason")
+
+
+def split_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Check landing lines and store them below ``root``: failing lines with their ``reason``, and the lines to load."""
+    checked = landing.with_reason(lines).withColumn("passed", F.col("reason").isNull())
+    checked.write.partitionBy("passed").parquet(f"{root}/checked-lines")
+    stored = lines.sparkSession.read.schema(f"{_ddl(lines)}, reason string, passed boolean").parquet(f"{root}/checked-lines")
+    return stored.where(~F.col("passed")).drop("passed"), stored.where("passed").drop("passed", "reason")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def log_inferred_load(spark: SparkSession, base: str) -> DataFrame:
+    """Activity lines of the landing zone loaded with inferred types: values whose type drifted survive."""
+    lines = tables.landing_lines(spark, base).where(F.col("file_path").startswith(landing.LOG_PREFIX))
+    rows, read = landing.parse_with_inferred_types(lines, schemas.LOG_FIELDS)
+    logger.info("%d lines read", read)
+    return rows
 
 
 def catalog_schema_infer(spark: SparkSession, base: str) -> DataFrame:
@@ -129,35 +153,32 @@ def log_schema_infer(spark: SparkSession, base: str) -> DataFrame:
     return landing.infer_field_types(lines)
 
 
+def _catalog_updates(lines: DataFrame) -> DataFrame:
+    """Catalog records among valid landing lines, with the time their file arrived."""
+    records = lines.where(F.col("file_path").startswith(landing.CATALOG_PREFIX))
+    parsed = landing.parse_records(records, schemas.CATALOG_FIELDS)
+    return parsed.join(records.select("file_path", "line_no", "modified_at"), ["file_path", "line_no"])
+
+
 def songs_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Songs merged with the valid catalog updates of the landing zone, stored and read back."""
+    """The stored songs, replaced by their merge with the valid catalog updates of the landing zone."""
     root = run_folder(spark, "songs-upsert")
+    star_store.replace_table(star.songs(tables.song_files(spark, base)), root, "songs")
     lines = tables.landing_lines(spark, base).where(F.col("file_path").startswith(landing.CATALOG_PREFIX))
-    checked = landing.with_reason(lines)
-    checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason") \
-        .write.mode("overwrite").parquet(f"{root}/quarantine.parquet")
-    good = checked.where(F.col("reason").isNull()).drop("reason")
-    parsed = landing.parse_records(good, schemas.CATALOG_FIELDS)
-    stamped = parsed.join(good.select("file_path", "line_no", "modified_at"), ["file_path", "line_no"])
-    merged = upserts.songs_upsert(star.songs(tables.song_files(spark, base)), stamped)
-    path = star_store.publish_version(merged, root, "songs", uuid.uuid4().hex)
-    return spark.read.parquet(path)
+    _, good = split_lines(lines, root)
+    merged = upserts.songs_upsert(star_store.read_table(spark, root, "songs"), _catalog_updates(good))
+    star_store.replace_table(merged, root, "songs")
+    stored = star_store.read_table(spark, root, "songs", _with(schemas.STORED_SCHEMAS["songs"], source=T.StringType()))
+    return stored.select("song_id", "title", "artist_id", F.col("year").cast("long").alias("year"), "duration", "source")
 
 
 def users_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Stored users merged with the log (latest event wins), published as a new version."""
+    """The stored users, replaced by their merge with the log (latest event wins)."""
     root = run_folder(spark, "users-upsert")
-    merged = upserts.users_upsert(tables.user_snapshot(spark, base), tables.listen_events(spark, base))
-    path = star_store.publish_version(merged, root, "users", uuid.uuid4().hex)
-    return spark.read.parquet(path)
-
-
-LEDGER_SCHEMA = "file_path string, line_no long"
-
-
-def start_ledger(spark: SparkSession, root: str) -> None:
-    """Create the empty ledger of landing lines already applied to the star at ``root``."""
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{root}/loaded_lines.parquet")
+    star_store.write_table(tables.user_snapshot(spark, base), root, "users")
+    merged = upserts.users_upsert(star_store.read_table(spark, root, "users"), tables.listen_events(spark, base))
+    star_store.replace_table(merged, root, "users")
+    return star_store.read_table(spark, root, "users", _with(schemas.USERS_SCHEMA, source=T.StringType()))
 
 
 USERS_UPSERT_SQL = """
@@ -174,59 +195,59 @@ SELECT s.*, 'snapshot' FROM user_snapshot s WHERE NOT EXISTS (SELECT 1 FROM l WH
 """
 
 
-def apply_landing_batch(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root: str) -> dict[str, int]:
+LEDGER_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType())])
+
+
+def apply_landing_batch(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root: str, batch: str) -> dict[str, int]:
     """Apply one landing batch to the star stored at ``root``; reruns add nothing.
 
-    Lines already recorded in the star's ``loaded_lines`` ledger are skipped,
-    failing lines go to ``quarantine``, new activity becomes songplays
-    (one per event, appended under ids above the stored ones) and time rows, and
-    users, songs and artists are merged and republished.
+    Lines that the star's ledger holds are skipped, failing lines go to the quarantine, new
+    activity becomes songplays (one per event, under ids above the stored ones) and time
+    rows, and users, songs and artists are merged.  All of it is written to folders of this
+    ``batch``, and takes effect when one snapshot names them: a run that fails before leaves the
+    star as it was, and the next run starts over.
     """
-    ledger_path = f"{root}/loaded_lines.parquet"
-    seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    batch = lines.join(seen, ["file_path", "line_no"], "left_anti")
-    checked = landing.with_reason(batch).persist()
-    try:
-        # Counted before any write: writing below the star invalidates cached
-        # plans that read from it.
-        tally = checked.agg(F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
-        bad = checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
-        bad.write.mode("append").parquet(f"{root}/quarantine.parquet")
-        good = checked.where(F.col("reason").isNull()).drop("reason")
-        events = landing.parse_records(good.where(F.col("file_path").startswith(landing.LOG_PREFIX)), schemas.LOG_FIELDS)
-        plays = star.songplays(events, catalog, one_per_event=True)
-        highest = star_store.read_table(spark, root, "songplays").agg(F.max("songplays_id")).first()[0] or 0
-        numbered = plays.withColumn("songplays_id", F.col("songplays_id") + F.lit(highest))
-        obs_plays = star_store.append_table(numbered, root, "songplays")
-        obs_time = star_store.append_table(star.time_table(events), root, "time")
-
-        stored_users = star_store.read_table(spark, root, "users")
-        users = upserts.users_upsert(stored_users, events).drop("source")
-        obs_users = star_store.replace_from_itself(users, root, "users")
-
-        cat_lines = good.where(F.col("file_path").startswith(landing.CATALOG_PREFIX))
-        records = landing.parse_records(cat_lines, schemas.CATALOG_FIELDS).join(
-            cat_lines.select("file_path", "line_no", "modified_at"), ["file_path", "line_no"]
-        )
-        stored_songs = star_store.read_table(spark, root, "songs").select(*schemas.SONG_COLUMNS)
-        songs = upserts.songs_upsert(stored_songs, records).drop("source")
-        obs_songs = star_store.replace_from_itself(songs, root, "songs")
-        artists = upserts.artists_upsert(star_store.read_table(spark, root, "artists"), records)
-        obs_artists = star_store.replace_from_itself(artists, root, "artists")
-
-        checked.select("file_path", "line_no").write.mode("append").parquet(ledger_path)
-        counts = {
-            "lines": tally["n"],
-            "quarantined": tally["bad"],
-            "songplays_appended": obs_plays,
-            "time_appended": obs_time,
-            "users_stored": obs_users,
-            "songs_stored": obs_songs,
-            "artists_stored": obs_artists,
-        }
-    finally:
-        checked.unpersist()
-    return counts
+    seen = star_store.read_table(spark, root, "loaded_lines", LEDGER_SCHEMA)
+    new = lines.join(seen, ["file_path", "line_no"], "left_anti")
+    bad, good = split_lines(new, run_folder(spark, "landing-batch"))
+    events = landing.parse_records(good.where(F.col("file_path").startswith(landing.LOG_PREFIX)), schemas.LOG_FIELDS)
+    records = _catalog_updates(good)
+    read = lambda table, **more: star_store.read_table(spark, root, table, _with(schemas.STORED_SCHEMAS[table], **more))
+
+    highest = read("songplays").agg(F.max("songplays_id")).first()[0] or 0
+    plays = star.songplays(events, catalog, one_per_event=True).withColumn("songplays_id", F.col("songplays_id") + F.lit(highest))
+    more = {
+        "quarantine": bad.drop("modified_at"),
+        "songplays": plays,
+        "time": star.time_table(events),
+        "loaded_lines": new.select("file_path", "line_no"),
+    }
+    merged = {
+        "users": upserts.users_upsert(read("users", last_ts=T.LongType()), events).drop("source"),
+        "songs": upserts.songs_upsert(read("songs").select(*schemas.SONG_COLUMNS), records).drop("source"),
+        "artists": upserts.artists_upsert(read("artists"), records),
+    }
+    added = {table: star_store.store_more(df, root, table, batch) for table, df in more.items()}
+    replaced = {table: star_store.store_part(df, root, table, batch) for table, df in merged.items()}
+    star_store.switch_tables(spark, root, {t: f for t, (f, _) in added.items()} | {t: [f] for t, (f, _) in replaced.items()})
+    return {
+        "lines": added["loaded_lines"][1],
+        "quarantined": added["quarantine"][1],
+        "songplays_appended": added["songplays"][1],
+        "time_appended": added["time"][1],
+        **{f"{table}_stored": rows for table, (_, rows) in replaced.items()},
+    }
+
+
+def start_star(spark: SparkSession, log: DataFrame, catalog: DataFrame, users: DataFrame, root: str) -> None:
+    """Store a star that landing batches can be applied to: one songplay per event, and all users of snapshot and log."""
+    loads.load_catalog(catalog, root)
+    star_store.write_table(star.songplays(log, catalog, one_per_event=True), root, "songplays")
+    star_store.write_table(star.time_table(log), root, "time")
+    star_store.write_table(upserts.users_upsert(users, log).drop("source"), root, "users")
+    nothing = {"loaded_lines": LEDGER_SCHEMA, "quarantine": _with(LEDGER_SCHEMA, line=T.StringType(), reason=T.StringType())}
+    empty = {t: [star_store.store_part(spark.createDataFrame([], schema), root, t, "start")[0]] for t, schema in nothing.items()}
+    star_store.switch_tables(spark, root, empty)
 
 
 def landing_incremental_load(spark: SparkSession, base: str) -> DataFrame:
@@ -235,17 +256,9 @@ def landing_incremental_load(spark: SparkSession, base: str) -> DataFrame:
     The second run finds every line in the ledger and adds nothing.
     """
     root = run_folder(spark, "incremental")
-    cat = tables.song_files(spark, base)
-    loads.load_catalog(cat, root)
-    log = tables.listen_events(spark, base)
-    star_store.write_table(star.songplays(log, cat, one_per_event=True), root, "songplays")
-    star_store.write_table(star.time_table(log), root, "time")
-    star_store.write_table(tables.user_snapshot(spark, base), root, "users")
-    start_ledger(spark, root)
-    lines = tables.landing_lines(spark, base)
-    first = apply_landing_batch(spark, lines, cat, root)
-    second = apply_landing_batch(spark, lines, cat, root)
-    rows = [("first", k, v) for k, v in first.items()] + [("rerun", k, v) for k, v in second.items()]
+    catalog, lines = tables.song_files(spark, base), tables.landing_lines(spark, base)
+    start_star(spark, tables.listen_events(spark, base), catalog, tables.user_snapshot(spark, base), root)
+    rows = [(run, step, n) for run in ("first", "rerun") for step, n in apply_landing_batch(spark, lines, catalog, root, run).items()]
     return spark.createDataFrame(rows, "run string, step string, rows long")
 
 

@@ -258,6 +258,14 @@ def star_refresh(spark: SparkSession, base: str) -> DataFrame:
     return loads.audit_frame(spark, counts)
 
 
+def user_erasure(spark: SparkSession, base: str) -> DataFrame:
+    """Load the star, then erase the users who cancelled their account from it; return the audit."""
+    root = run_folder(spark, "erasure")
+    log = tables.listen_events(spark, base)
+    loads.refresh(log, tables.song_files(spark, base), root)
+    return loads.erase_users(spark, root, log.where(F.col("page") == "CancellationConfirmation").select("userId"))
+
+
 def month_reload(spark: SparkSession, base: str, month: str = "2024/12") -> DataFrame:
     """Reload users, time and songplays from one month's log files; return the audit."""
     root = run_folder(spark, "month")
@@ -381,6 +389,14 @@ UNION ALL SELECT 'time', count(*) FROM listen_events
 UNION ALL SELECT 'songplays', (SELECT count(*) FROM fact)
 """
 
+USER_ERASURE_SQL = "WITH " + _FACT_ROWS_SQL + """,
+gone AS (SELECT DISTINCT userId FROM listen_events WHERE page = 'CancellationConfirmation' AND userId <> '')
+SELECT 'users' AS table_name, (SELECT count(*) FROM gone) AS erased,
+       (SELECT count(*) FROM (SELECT DISTINCT userId FROM listen_events)) - (SELECT count(*) FROM gone) AS stored
+UNION ALL
+SELECT 'songplays', count(*) FILTER (WHERE userid IN (SELECT userId FROM gone)), count(*) FROM fact
+"""
+
 CATALOG_LOAD_SQL = """
 SELECT song_id, title, duration, CAST(year AS INTEGER) AS year, nullif(artist_id, '') AS artist_id
 FROM (""" + SONGS_DIM_SQL + """)

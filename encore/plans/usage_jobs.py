@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import lifecycle, quality, sequences, usage
+from encore.operators import lifecycle, listening, quality, sequences, usage
 from encore.sources import tables
 
 
@@ -565,3 +565,43 @@ SELECT t.artist, t.song, t.length,
           AND abs(c.duration - t.length) <= 0.001) AS relaxed_songs
 FROM t
 """
+
+
+# ---------------------------------------------------------------- capacity and payouts
+
+def peak_concurrent_plays(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's greatest number of songs playing at once."""
+    return listening.peak_concurrent_plays(_log(spark, base))
+
+
+_DISTINCT_PLAYS_SQL = """
+WITH p AS (SELECT DISTINCT * EXCLUDE (file_path) FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL)"""
+
+PEAK_CONCURRENT_PLAYS_SQL = _DISTINCT_PLAYS_SQL + """,
+runs AS (SELECT ts AS s, ts + CAST(ceil(length) AS BIGINT) * 1000 AS e FROM p WHERE length > 0 AND isfinite(length)),
+days AS (SELECT DISTINCT unnest(generate_series(s // 86400000, (e - 1) // 86400000)) AS day FROM runs),
+steps AS (SELECT s AS t, 1 AS step FROM runs UNION ALL SELECT e, -1 FROM runs UNION ALL SELECT day * 86400000, 0 FROM days),
+moments AS (SELECT t, sum(step) AS step FROM steps GROUP BY t),
+running AS (SELECT t, sum(step) OVER (ORDER BY t) AS n FROM moments)
+SELECT CAST(epoch_ms(t) AS DATE) AS day, CAST(n AS BIGINT) AS peak, epoch_ms(t) AS peak_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY t // 86400000 ORDER BY n DESC, t) AS rn FROM running WHERE n > 0
+) WHERE rn = 1
+"""
+
+
+def artist_payout_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Every artist's share of each month's fees, split over what the paying users played."""
+    return listening.artist_payout_shares(_log(spark, base), tables.song_files(spark, base))
+
+
+ARTIST_PAYOUT_SHARES_SQL = _DISTINCT_PLAYS_SQL + """,
+a AS (SELECT artist_name, title, duration, min(artist_id) AS artist_id FROM song_files GROUP BY ALL),
+paid AS (
+  SELECT CAST(date_trunc('month', epoch_ms(p.ts)) AS DATE) AS month, p.userId, a.artist_id
+  FROM p LEFT JOIN a ON p.artist = a.artist_name AND p.song = a.title AND p.length = a.duration
+  WHERE p.level = 'paid' AND p.userId <> ''
+), fees AS (SELECT *, 1.0::DOUBLE / count(*) OVER (PARTITION BY month, userId) AS fee FROM paid),
+users AS (SELECT month, count(DISTINCT userId) AS n FROM paid GROUP BY month)
+SELECT fees.month, artist_id, count(*) AS plays, count(DISTINCT userId) AS listeners, sum(fee) / any_value(n) AS share
+FROM fees JOIN users ON fees.month = users.month GROUP BY fees.month, artist_id
+"""

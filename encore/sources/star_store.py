@@ -1,81 +1,174 @@
 """The stored star schema: Parquet tables written with replace semantics and read back.
 
-Writes replace a whole table (static partition overwrite), so loading another
-month leaves only that month.  Partitioned tables are rebalanced on their
-partition columns first, so each task writes few files per directory.  Rows
-are counted while they are written (``DataFrame.observe``), without a second
-pass.
+Full loads replace a whole table in its own folder (static partition
+overwrite), so loading another month leaves only that month.  Rows are counted
+while they are written (``DataFrame.observe``), without a second pass.
+
+Merges and increments write new folders beside it, which readers see only
+after a snapshot names them.  A snapshot holds the folders of all tables that
+are not in their own folder, and is one small file, so a load that changes
+several tables takes effect in one step or not at all.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import schemas
 
+_ROWS_PER_WRITER, _FOLDERS_PER_WRITER = 4_000_000, 400
+
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{schemas.STAR_LAYOUT[table][0]}"
 
 
 # Tables whose partition columns have many values (one folder per year and
-# artist): they are hash-partitioned on those columns over all executor cores,
-# so each folder gets one file and the folders are written in parallel.  A
-# size-based rebalance would merge a small catalog into a single writer task.
-# Time-partitioned tables have few folders per task and need no extra shuffle.
+# artist).  Creating folders takes longer than writing their few rows, so the
+# number of writers follows from both.  Time-partitioned tables have few
+# folders per task and need no extra shuffle.
 _SPREAD = {"songs"}
 
 
+def _dealt_to_writers(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Rows of a folder together in one task, but for folders with too many rows for one, which several share."""
+    sizes = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.lit(1)), F.sum("n"), F.max("n")).first()
+    folders, rows, largest = (int(x or 0) for x in sizes)
+    writers = max(-(-folders // _FOLDERS_PER_WRITER), -(-rows // _ROWS_PER_WRITER), 1)
+    if largest <= _ROWS_PER_WRITER:
+        return df.repartition(writers, *parts)
+    # Only folders above the limit are split; there are at most rows / limit of them.
+    large = df.groupBy(*parts).agg(F.ceil(F.count(F.lit(1)) / _ROWS_PER_WRITER).alias("__shares")).where("__shares > 1")
+    shares = F.broadcast(large.select(*[F.col(c).alias(f"__{c}") for c in parts], "__shares"))
+    same = reduce(lambda a, b: a & b, [df[c].eqNullSafe(shares[f"__{c}"]) for c in parts])
+    share = F.pmod(F.xxhash64(*df.columns), F.coalesce("__shares", F.lit(1)))
+    return df.join(shares, same, "left").withColumn("__share", share).repartition(writers, *parts, "__share").select(*df.columns)
+
+
 def write_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> int:
     """Replace ``table`` under ``root`` with ``df``; returns the number of rows written."""
     parts = schemas.STAR_LAYOUT[table][1] if partition_by is None else partition_by
     obs = Observation(f"rows_{table}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if parts and table in _SPREAD:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        counted = counted.repartition(cores, *[F.col(c) for c in parts])
+    dealt = _dealt_to_writers(df, parts) if parts and table in _SPREAD else df
+    counted = dealt.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(table_path(root, table))
+    if table_folders(df.sparkSession, root, table) != [_own_folder(table)]:
+        switch_tables(df.sparkSession, root, {table: [_own_folder(table)]})
     return int(obs.get["rows"])
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read a stored table back with its declared schema (partition columns recovered)."""
-    schema = schemas.STORED_SCHEMAS[table]
-    return spark.read.schema(schema).parquet(table_path(root, table))
+SNAPSHOTS, MOST_PARTS = "_snapshots", 32
+_SNAPSHOT_SCHEMA = "number long, table string, folders array<string>"
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame | None:
+    """All snapshots of the star; None where every table is in its own folder."""
+    try:
+        return spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{root.rstrip('/')}/{SNAPSHOTS}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _newest_snapshot(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
+    """Number of the star's newest snapshot and the folders that it gives for some tables."""
+    entries = _snapshots(spark, root)
+    if entries is None:
+        return 0, {}
+    newest = entries.where(F.col("number") == entries.select(F.max("number")).scalar()).collect()
+    return newest[0]["number"], {r["table"]: r["folders"] for r in newest}
+
+
+def table_folders(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The folders below ``root`` that hold ``table`` now."""
+    return _newest_snapshot(spark, root)[1].get(table, [_own_folder(table)])
+
+
+def _own_folder(table: str) -> str:
+    return schemas.STAR_LAYOUT[table][0] if table in schemas.STAR_LAYOUT else f"{table}.parquet"
 
 
-def publish_version(df: DataFrame, root: str, table: str, version: str) -> str:
-    """Store a complete new version of ``table`` and return its folder.
+def switch_tables(spark: SparkSession, root: str, changes: dict[str, list[str]]) -> None:
+    """Let all readers see new folders for several tables, in one step.
 
-    The version folder becomes visible only when its write job commits, so
-    readers of the newest committed version never see a half-written table;
-    older versions stay until the caller retires them.
+    The folders of all tables go into one new snapshot file, which appears whole or not at
+    all.  Until then readers see the old tables; if a load fails before, they go on seeing
+    them.  One load at a time may change a star.
     """
-    path = f"{table_path(root, table)}/_versions/{version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    number, folders = _newest_snapshot(spark, root)
+    rows = [(number + 1, table, names) for table, names in {**folders, **changes}.items()]
+    spark.createDataFrame(rows, _SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}")
 
 
-def append_table(df: DataFrame, root: str, table: str) -> int:
-    """Append ``df`` to ``table`` (same partitioning); returns the number of rows appended."""
-    parts = schemas.STAR_LAYOUT[table][1]
-    obs = Observation(f"append_{table}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = counted.write.mode("append")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(table_path(root, table))
-    return int(obs.get["rows"])
+def _read_folders(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    reader = spark.read.schema(schema)
+    return reduce(DataFrame.unionByName, [reader.parquet(f"{root.rstrip('/')}/{folder}") for folder in folders])
+
+
+def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored table as its newest snapshot has it, with its declared schema (or another, which may have more columns)."""
+    return _read_folders(spark, root, table_folders(spark, root, table), schema or schemas.STORED_SCHEMAS[table])
+
+
+def stored_schema(spark: SparkSession, root: str, table: str) -> T.StructType:
+    """The declared schema of a stored table with whatever further columns its newest folder has."""
+    folder = table_folders(spark, root, table)[-1]
+    declared = schemas.STORED_SCHEMAS[table]
+    found = spark.read.parquet(f"{root.rstrip('/')}/{folder}").schema
+    return T.StructType(declared.fields + [f for f in found.fields if f.name not in declared.names])
+
+
+def store_part(df: DataFrame, root: str, table: str, part: str) -> tuple[str, int]:
+    """Write rows of ``table`` to a folder of their own that no reader sees yet; returns it and the number of rows.
+
+    A load that failed and runs again under the same ``part`` replaces what it had written.
+    """
+    types = {f.name: f.dataType for f in schemas.STORED_SCHEMAS.get(table, T.StructType())}
+    rows = df.select(*[F.col(c).cast(types[c]) if c in types else F.col(c) for c in df.columns])
+    folder = f"{_own_folder(table).removesuffix('.parquet')}-parts/{part}"
+    written = Observation(f"part_{table}")
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
+    return folder, int(written.get["rows"])
 
 
-def replace_from_itself(df: DataFrame, root: str, table: str) -> int:
-    """Replace ``table`` with ``df`` when ``df`` is computed from that same table.
+def store_more(df: DataFrame, root: str, table: str, part: str) -> tuple[list[str], int]:
+    """Write ``df`` as a further part of ``table``; returns the table's folders with it, and the rows of ``df``.
 
-    The new content is checkpointed to the shared checkpoint folder first, so
-    the overwrite no longer depends on the files it replaces.
+    A table of ``MOST_PARTS`` folders is written anew as one.
     """
-    return write_table(df.checkpoint(eager=True), root, table)
+    spark = df.sparkSession
+    folder, rows = store_part(df, root, table, part)
+    folders = [f for f in table_folders(spark, root, table) if f != folder] + [folder]
+    if len(folders) > MOST_PARTS:
+        whole = _read_folders(spark, root, folders, schemas.STORED_SCHEMAS.get(table, df.schema))
+        folders = [store_part(whole, root, table, f"{part}-whole")[0]]
+    return folders, rows
+
+
+def replace_table(df: DataFrame, root: str, table: str) -> int:
+    """Replace a stored table, of which ``df`` may be computed, in one step for its readers; returns the rows written."""
+    folder, rows = store_part(df, root, table, uuid.uuid4().hex)
+    switch_tables(df.sparkSession, root, {table: [folder]})
+    return rows
+
+
+def empty_old_folders(spark: SparkSession, root: str, table: str) -> None:
+    """Overwrite all folders that held ``table`` before its newest snapshot with empty tables."""
+    entries = _snapshots(spark, root)
+    if entries is None:
+        return
+    current = set(table_folders(spark, root, table))
+    used = {name for r in entries.where(F.col("table") == table).collect() for name in r["folders"]} | {_own_folder(table)}
+    nothing = spark.createDataFrame([], schemas.STORED_SCHEMAS[table])
+    for folder in used - current:
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root.rstrip('/')}/{folder}")
