@@ -24,6 +24,8 @@ FAN_OUT_BITS = 4
 TABLE_BYTES = 64 << 20
 OUTPUT_BYTES = 8 << 20
 ROWS_AT_ONCE = 100
+#: An odd factor that gives the table other bits of the hash than the spill files, whose rows share some.
+SCATTER = 0x9E3779B97F4A7C15
 
 
 class TextTable:
@@ -37,7 +39,7 @@ class TextTable:
     def find(self, row: Row) -> int:
         """Number of the entry with the row's text, or -1 - (slot free for it)."""
         mask = len(self.slots) - 1
-        slot = row[0] & mask
+        slot = (row[0] * SCATTER >> 24) & mask
         while (entry := self.slots[slot]) >= 0:
             if self.rows[entry][0] == row[0] and self.rows[entry][1] == row[1]:
                 return entry
@@ -114,11 +116,11 @@ def keep_one_per_text(
     """The row with the largest ``prefer`` of each distinct text, with its number of copies.
 
     Texts are equal when identical; null counts as an empty text.  A null ``prefer`` is the
-    smallest, and rows equal in it are chosen by a hash of their other columns.  All
+    smallest, and rows equal in it are chosen by a hash of their other columns, but for maps.  All
     columns of ``docs`` are kept; the count's name gets an underscore if it is taken.
     """
     copies, hash_, tie = free_names(docs, copies, "hash", "tie")
-    others = [c for c in docs.columns if c != text]
+    others = [f.name for f in docs.schema.fields if f.name != text and "map<" not in f.dataType.simpleString()]
     keyed = docs.select(
         "*", F.lit(1).cast("long").alias(copies),
         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias(hash_), F.xxhash64(*[F.col(c) for c in others]).alias(tie))

@@ -18,6 +18,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from encore.llm.columns import free_names
 from encore.workspace import shared_root
 
 HASH_BITS, CELL_BITS = 60, 12
+MOST_BLOCKS = 400_000_000  # hypergeometric draws are exact below a billion
 
 
 @dataclass
@@ -88,8 +90,9 @@ def _find_cuts(sized: DataFrame, sources: list[Source]) -> None:
             .agg(F.sum("size").alias("size"), F.count("*").alias("n"))
             .orderBy("rank", "cell").collect()  # at most 2**12 cells a source
         )
+        of_source = {i: list(rows) for i, rows in groupby(found, key=lambda r: r["rank"])}
         for i in list(open_):
-            for row in (r for r in found if r["rank"] == i):
+            for row in of_source.get(i, []):
                 sources[i].cut = row["cell"] << shift
                 if row["size"] > wanted[i]:
                     if row["n"] > 1 and shift:
@@ -119,7 +122,7 @@ class ShardTree:
         random = np.random.default_rng([self.seed, first, count])
         out = []
         for q in quotas:  # one hypergeometric draw a source makes the multivariate one
-            got = _hypergeometric(random, q, total - q, taken)
+            got = int(random.hypergeometric(q, total - q, taken))
             out.append(got)
             total, taken = total - q, taken - got
         return tuple(out)
@@ -148,17 +151,6 @@ class ShardTree:
         return first
 
 
-def _hypergeometric(random: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """Good ones among ``taken`` drawn without replacement, for counts of any size."""
-    if good == 0 or taken == 0:
-        return 0
-    if good + bad < 1_000_000_000:
-        return int(random.hypergeometric(good, bad, taken))
-    total = good + bad  # beyond numpy's range the normal limit is as good as exact
-    spread = math.sqrt(taken * (good / total) * (bad / total) * ((total - taken) / (total - 1)))
-    return int(min(max(round(random.normal(taken * good / total, spread)), taken - bad, 0), good, taken))
-
-
 def permuted(index: int, size: int, key: int) -> int:
     """Where a keyed permutation of ``range(size)`` puts ``index``.
 
@@ -210,7 +202,9 @@ def mix_sources(
     sized = sized.checkpoint()  # a few bytes a document, read once for each step of the search
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sources = [Source(r["source"], r["size"]) for r in sorted(totals, key=lambda r: (r["source"] is None, r["source"] or ""))]
-    for s, t in zip(sources, targets([s.name for s in sources], [s.size for s in sources])):
+    wanted = targets([s.name for s in sources], [s.size for s in sources])
+    block_size = max(block_size, math.ceil(sum(wanted) / MOST_BLOCKS))
+    for s, t in zip(sources, wanted):
         s.target, s.passes = t, int(t // s.size) if s.size else 0
         s.blocks = max(1, math.ceil(s.size / block_size))
     table = spark.createDataFrame(pa.table({  # from Arrow, which needs no Python workers to read it

@@ -21,8 +21,8 @@ ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is looked for, in order of precedence where two could start at one place.
 FORMATS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
-    "credential": r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
+    "credential": r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,}+(?![A-Za-z0-9])",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "date": r"(?<![\d.-])(?:(?:1[89]|20|21)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:1[89]|20|21)\d\d)(?![\d-]|[./]\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\d+(-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])",
@@ -34,6 +34,9 @@ GROUPED = r"\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-
 BEFORE_CARD, AFTER_CARD = r"(?<![\d.-])", r"(?![\d-]|\.\d)"
 
 
+#: Country calling codes of one and two digits; all others have three.
+CALLING_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)  # 400 years of the calendar have 189 * 773 days
 
 
@@ -64,11 +67,13 @@ def permuted_characters(value: Column, letters: int, key: str, purpose: str) ->
     """A keyed permutation of the texts with the value's pattern of digits and letters.
 
     Digits stay digits and letters letters of the same case, the first ``letters`` of the
-    alphabet being permuted; other characters stay.  For values of up to 64 characters.
+    alphabet being permuted; other characters stay.
     """
     def moved(part: Column, digest: Column) -> Column:
         def one(c: Column, i: Column) -> Column:
-            by = F.conv(F.substr(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int")
+            # A digest lasts for 64 characters; longer parts go on with digests of it.
+            source = F.when(i < 64, digest).otherwise(F.sha2(F.concat(digest, F.floor(i / 64).cast("string")), 512))
+            by = F.conv(F.substr(source, 2 * (i % 64) + 1, F.lit(2)), 16, 10).cast("int")
             within = lambda first, size: F.char(F.lit(ord(first)) + (F.ascii(c) - ord(first) + by) % size)
             return (F.when(c.between("0", "9"), within("0", 10)).when(c.between("a", "z"), within("a", letters))
                     .when(c.between("A", "Z"), within("A", letters)).otherwise(c))
@@ -150,13 +155,20 @@ def _refilled(value: Column, digits: Column) -> Column:
 
 
 def _permuted_date(value: Column, key: str) -> Column:
-    """Another day of the same 400 years, written alike; what isn't a date stays."""
+    """Another day of the same 400 years, written alike; what isn't a date stays.
+
+    A date with slashes is read day first where that is possible.  Those that can only be
+    read month first are permuted among themselves: again until the day is above 12.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    as_date = lambda number: F.date_add(first, number.cast("int"))
+    again = lambda number: permuted_number(number, *[F.lit(x).cast("bigint") for x in DAYS], key, "date")
+    late = lambda number: F.aggregate(
+        F.sequence(F.lit(0), F.lit(99)), number, lambda n, i: F.when((i == 0) | (F.dayofmonth(as_date(n)) <= 12), again(n)).otherwise(n))
     out = value
-    # A date with slashes is read day first where that is possible.
-    for pattern, written in (("MM/dd/yyyy", "/"), ("dd/MM/yyyy", "/"), ("dd.MM.yyyy", "."), ("yyyy-MM-dd", "-")):
+    for pattern, written, permute in (("MM/dd/yyyy", "/", late), ("dd/MM/yyyy", "/", again), ("dd.MM.yyyy", ".", again), ("yyyy-MM-dd", "-", again)):
         day = F.to_date(F.try_to_timestamp(value, F.lit(pattern)))
-        number = permuted_number(_whole(F.datediff(day, F.lit(FIRST_DAY).cast("date"))), *[F.lit(x).cast("bigint") for x in DAYS], key, "date")
-        moved = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int")), pattern)
+        moved = F.date_format(as_date(permute(_whole(F.datediff(day, first)))), pattern)
         out = F.when(value.contains(written) & day.isNotNull(), moved).otherwise(out)
     return out
 
@@ -177,7 +189,7 @@ def _permuted_address(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value of the ``FORMATS``, or of a card number."""
     digits = F.regexp_replace(value, r"\D", "")
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^", 0)
+    country = F.regexp_extract(value, CALLING_CODE, 0)
     local = F.substr(value, F.length(country) + 1)
     name = F.substring_index(value, "@", 1)
     return (

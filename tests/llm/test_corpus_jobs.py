@@ -51,6 +51,15 @@ def test_unlabelled_documents_pass_the_language_stage(spark, odd):
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, odd).collect()) == [0, 1, 5]
 
 
+def test_texts_of_no_one_language_are_dropped(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    part = {r[0]: r[1] for r in docs.where("length(text) > 3000").groupBy("lang").agg(F.min("text")).collect()}
+    mixed = "".join(part[lang][:2560] for lang in sorted(part))  # made up from equal parts of all languages
+    with_mixed = docs.unionByName(docs.limit(1).withColumn("doc_id", F.lit(-1).cast("long")).withColumn("text", F.lit(mixed)).withColumn("lang", F.lit(None).cast("string")))
+    kept = {r[0] for r in corpus_pipeline.known_language(spark, with_mixed, sf01).select("doc_id").collect()}
+    assert -1 not in kept and len(kept) >= 0.99 * docs.count()
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stages_take_an_empty_table(spark, sf001, name, stage):
     assert stage(spark, spark.read.parquet(f"{sf001}/documents.parquet").where("false"), sf001).count() == 0

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -287,3 +288,69 @@ def test_quality_of_held_out_texts(spark, sf01):
     got = jobs.document_quality(spark, sf01).join(labels, "doc_id").where("held_out").collect()
     assert sum(r["predicted"] == r["quality"] for r in got) > 0.93 * len(got) > 0
     assert all(np.isfinite(quality.statistics(t)).all() and len(quality.statistics(t)) == len(quality.statistics(None)) for t in ODD_TEXTS)
+
+
+# ------------------------------------------------------------------ spills, formats and draws against brute force
+
+def test_spill_files_of_several_levels_take_time_in_proportion():
+    texts = [str(i % 36_000) for i in range(40_000)]
+    rows = [(xxhash.xxh64_intdigest(t) - 2**63, t, 1, (True, i, 0), (i,)) for i, t in enumerate(texts)]
+    began = time.process_time()
+    got = {r[1]: r[2] for r in exact_dedup.one_row_per_text(iter(rows), table_bytes=20_000)}  # about 60 rows a table: four levels
+    assert got == Counter(texts) and time.process_time() - began < 15
+
+
+def test_map_columns_go_through_exact_dedup(spark):
+    docs = spark.createDataFrame([(1, "a", {"k": 1}), (2, "a", {"k": 2}), (3, None, None)], "doc_id long, text string, more map<string, int>")
+    assert sorted((r["doc_id"], r["more"]) for r in exact_dedup.keep_one_per_text(docs).collect()) == [(2, {"k": 2}), (3, None)]
+
+
+def test_dates_of_both_notations_get_different_pseudonyms(spark):
+    days = spark.sql("SELECT explode(sequence(date'1980-01-01', date'2029-12-31')) AS day")
+    written = days.select(F.explode(F.array(F.date_format("day", "dd/MM/yyyy"), F.date_format("day", "MM/dd/yyyy"))).alias("v")).distinct()
+    row = written.select("v", pseudonyms.pseudonym(F.col("v"), "key").alias("p")).agg(F.count_distinct("v"), F.count_distinct("p")).first()
+    assert row[0] == row[1] > 29_000
+
+
+def test_phone_numbers_stay_linked_and_long_secrets_are_replaced(spark):
+    # Made-up numbers, a made-up address and made-up secrets.
+    pairs = [("+12125550199", "+1 212 555 0199"), ("+49301234567", "+49 30 1234567"), ("+35312345678", "+353 1234 5678")]
+    values = [v for pair in pairs for v in pair] + ["a" * 70 + "." + "b" * 70 + "@example.org", "0123456789abcdef" * 8, "0123456789abcdef" * 40]
+    docs = spark.createDataFrame([(i, f"see {v} here") for i, v in enumerate(values)], "doc_id long, text string")
+    rows = pseudonyms.pseudonymize(docs, "text", "key").orderBy("doc_id").collect()
+    new = [r["text"][4:-5] for r in rows]
+    assert all(r["replaced"] == 1 for r in rows) and not set(new) & set(values)
+    assert [len(v) for v in new] == [len(v) for v in values]
+    for i in range(0, 6, 2):
+        assert re.sub(r"\D", "", new[i]) == re.sub(r"\D", "", new[i + 1]) and new[i][:2] == values[i][:2]
+
+
+def test_mix_draws_the_documents_that_come_nearest_the_targets(spark):
+    pick = random.Random(2)
+    rows = [(i, pick.choice(["a", "b", None]), pick.randint(0, 400)) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    mixed, _ = mixing.mix_sources(docs, "doc_id", "source", F.col("words"), lambda names, sizes: [s * f for s, f in zip(sizes, (0.3, 1.7, 1.0))], block_size=900)
+    hashes = docs.select("source", "words", "doc_id", mixing.document_hash(F.col("doc_id"), 17).alias("h")).collect()
+    draws = {r["doc_id"]: len(r["shards"]) for r in mixed.collect()}
+    for source, factor in (("a", 0.3), ("b", 1.7), (None, 1.0)):
+        own = sorted((r["h"], r["doc_id"], r["words"]) for r in hashes if r["source"] == source)
+        size = sum(w for *_, w in own)
+        rest = factor * size - int(factor) * size
+        sums = np.cumsum([0, *(w for *_, w in own)])
+        taken = sum(w * (draws[i] - int(factor)) for _, i, w in own)
+        assert abs(taken - rest) == pytest.approx(np.abs(sums - rest).min())
+        more = [draws[i] - int(factor) for _, i, _ in own]
+        assert more == sorted(more, reverse=True) and set(more) <= {0, 1}  # a prefix of the hash order
+
+
+def test_network_answers_equal_a_plain_convolution():
+    network = language.ByteNetwork.new(["x", "y", "z"], seed=9)
+    text = "Grüße, tout le monde! " * 20
+    rows = language.windows(text.encode())
+    for row, chances in zip(rows, network.probabilities(rows)):
+        pooled = []
+        for width, filters, bias in zip(language.WIDTHS, network.filters, network.biases):
+            spans = [np.concatenate([network.embedding[b] for b in row[i : i + width]]) for i in range(len(row) - width + 1)]
+            pooled += [max(0.0, max(float(s @ filters[:, f]) for s in spans) + bias[f]) for f in range(language.FILTERS)]
+        scores = np.exp(np.array(pooled) @ network.output + network.offset)
+        assert chances == pytest.approx(scores / scores.sum(), abs=1e-5)
