@@ -1,6 +1,6 @@
 """Prepare the documents for training: five stages, each reading what the one before has stored.
 
-1. ``language``: drop documents whose language can't be told.
+1. ``language``: drop documents whose language the network can't tell.
 2. ``exact copies``: keep one document of each text.
 3. ``near-duplicates``: keep one document of each group linked by SimHash.
 4. ``source mix``: draw documents so that the sources reach their target weights; one row
@@ -17,15 +17,21 @@ from encore.llm import bpe, exact_dedup, jobs, language, mixing, simhash
 from encore.workspace import run_folder
 
 
+#: A text stays if its likeliest language has at least this probability; less is hardly better than a guess.
+LEAST_CERTAIN = 0.4
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents whose language the network can tell; null texts and those without a letter go.
+    """Documents whose language the network can tell.
 
-    Without labelled texts there is no network, and every text with a letter stays.
+    Null texts and those without a letter go, and so do texts that are about as much of one
+    language as of others.  Without labelled texts there is no network, and every text with a
+    letter stays.
     """
     network = language.fit(docs, "text", "lang", "doc_id")
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.identify(docs, F.col("text"), network)["lang"] != language.UNKNOWN)
+    return docs.where(language.identify(docs, F.col("text"), network)["score"] >= LEAST_CERTAIN)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
