@@ -163,23 +163,27 @@ def gap_sessions(log: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = HOUR_
 
 
 def user_level_history(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Validity intervals of each user's account level, one row per run of equal level."""
-    rows = _user_rows(log).where(F.col("level").isNotNull()).select(
-        "userId", "ts", "level", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__tb")
-    )
-    prev = with_previous(rows, ["userId"], ["ts"], "__tb", ["level"], prefix="prev_")
-    starts = F.when(
-        F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")),
-        F.struct(F.col("ts").alias("ts"), F.col("level").alias("level")),
-    )
-    marked = with_running_max(prev, ["userId"], ["ts", "level"], "__tb", starts, "__run")
-    runs = marked.groupBy("userId", "__run").agg(F.count(F.lit(1)).alias("events"))
-    w = Window.partitionBy("userId").orderBy(F.col("__run.ts"), F.col("__run.level"))
-    out = runs.select(
-        "userId",
-        F.col("__run.level").alias("level"),
-        calendar.instant_millis(F.col("__run.ts")).alias("valid_from"),
-        F.lead(calendar.instant_millis(F.col("__run.ts"))).over(w).alias("valid_to"),
-        "events",
-    )
-    return out
+    """Validity intervals of each user's account level, one row per run of equal level.
+
+    Where rows of one millisecond have two levels, those that continue the current level come
+    first, so a user has at most one new run at any moment.
+    """
+    rows = _user_rows(log).where(F.col("level").isNotNull())
+    moments = rows.groupBy("userId", "ts", "level").agg(F.count(F.lit(1)).alias("n")).groupBy("userId", "ts").agg(
+        F.array_sort(F.collect_list(F.struct("level", "n"))).alias("levels")).withColumn("__tb", F.floor(F.col("ts") / F.lit(bucket_ms)))
+    # A moment with two levels turns the current one over; any other leaves its last.
+    tied = F.size("levels") == 2
+    left = F.when(~tied, F.struct("ts", F.element_at("levels", -1)["level"].alias("level")))
+    known = with_running_max(moments, ["userId"], ["ts"], "__tb", left, "__known")
+    turns = F.row_number().over(Window.partitionBy("userId", "__known.ts").orderBy("ts")) - F.col("__known").isNotNull().cast("int")
+    second_first = F.coalesce(F.col("__known.level") == F.col("levels")[1]["level"], F.lit(False)) != (turns % 2 == 0)
+    ordered = known.withColumn("__swap", tied & second_first).select(
+        "userId", "ts", "__tb", F.posexplode(F.when(F.col("__swap"), F.reverse("levels")).otherwise(F.col("levels"))).alias("pos", "l")
+    ).select("userId", "ts", "__tb", "pos", "l.level", "l.n")
+    prev = with_previous(ordered, ["userId"], ["ts", "pos"], "__tb", ["level"], prefix="prev_")
+    starts = F.when(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")), F.struct("ts", "pos", "level"))
+    marked = with_running_max(prev, ["userId"], ["ts", "pos"], "__tb", starts, "__run")
+    runs = marked.groupBy("userId", "__run").agg(F.sum("n").alias("events"))
+    w = Window.partitionBy("userId").orderBy("__run.ts", "__run.pos")
+    start = calendar.instant_millis(F.col("__run.ts"))
+    return runs.select("userId", F.col("__run.level").alias("level"), start.alias("valid_from"), F.lead(start).over(w).alias("valid_to"), "events")

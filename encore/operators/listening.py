@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -18,6 +18,18 @@ def distinct_plays(events: DataFrame) -> DataFrame:
     return events.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()).select(*fields).distinct()
 
 
+def play_runs(events: DataFrame, *keys: str) -> DataFrame:
+    """Plays with a length, as ``keys`` and the milliseconds from ``start`` to before ``end`` (whole seconds, rounded up)."""
+    timed = (F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull() & (F.col("length") > 0) & (F.col("length") < float("inf")) & ~F.isnan("length")
+    return events.where(timed).select(*keys, F.col("ts").alias("start"), (F.col("ts") + F.ceil("length") * 1000).alias("end"))
+
+
+def hour_of(at: Column | str) -> Column:
+    """The full hour of a time in milliseconds."""
+    at = F.col(at) if isinstance(at, str) else at
+    return at - F.pmod(at, F.lit(calendar.MS_PER_HOUR))
+
+
 def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     """Per UTC day the greatest number of plays running at one moment, and the first such moment.
 
@@ -25,15 +37,12 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     order within each hour.  A play still running at an hour's start is carried into it, so
     hours are counted apart from each other, and no task sees more than one hour's moments.
     """
-    length = F.col("length")
-    plays = distinct_plays(events.where((length > 0) & ~F.isnan("length") & (length < float("inf"))))
-    runs = plays.select(F.col("ts").alias("start"), (F.col("ts") + F.ceil("length") * 1000).alias("end"))
-    hour = lambda at: F.col(at) - F.pmod(at, F.lit(calendar.MS_PER_HOUR))
-    first, last = hour("start") + calendar.MS_PER_HOUR, F.col("end") - 1 - F.pmod(F.col("end") - 1, F.lit(calendar.MS_PER_HOUR))
+    runs = play_runs(distinct_plays(events))
+    first, last = hour_of("start") + calendar.MS_PER_HOUR, hour_of(F.col("end") - 1)
     carried = runs.where(first <= last).select(F.explode(F.sequence(first, last, F.lit(calendar.MS_PER_HOUR))).alias("at"), F.lit(1).alias("step"))
     starts = runs.select(F.col("start").alias("at"), F.lit(1).alias("step"))
     ends = runs.where(F.col("end") % calendar.MS_PER_HOUR != 0).select(F.col("end").alias("at"), F.lit(-1).alias("step"))
-    moments = starts.union(ends).union(carried).groupBy("at").agg(F.sum("step").alias("step")).withColumn("hour", hour("at"))
+    moments = starts.union(ends).union(carried).groupBy("at").agg(F.sum("step").alias("step")).withColumn("hour", hour_of("at"))
     running = F.sum("step").over(Window.partitionBy("hour").orderBy("at"))
     best = F.max(F.struct(F.col("running"), (-F.col("at")).alias("before"))).alias("best")
     per_day = moments.withColumn("running", running).where("running > 0").groupBy(calendar.utc_date("hour").alias("day")).agg(best)

@@ -30,10 +30,19 @@ def artists(catalog: DataFrame) -> DataFrame:
     return one_row_per_key(catalog.select(*schemas.ARTIST_COLUMNS), ["artist_id"])
 
 
+def latest_attributes(activity: DataFrame) -> DataFrame:
+    """Per userId (NULL and '' are keys) the attributes and ``ts`` of its latest event.
+
+    A user's events have few different attributes.  Grouping by them first leaves a row or
+    two a user, and only those are compared as whole rows.
+    """
+    seen = activity.groupBy(*schemas.USER_COLUMNS).agg(F.max("ts").alias("ts"))
+    return one_row_per_key(seen, ["userId"], latest_first=["ts"])
+
+
 def users(activity: DataFrame) -> DataFrame:
-    """User dimension: per userId (NULL and '' are keys) the attributes of its latest event."""
-    latest = one_row_per_key(activity.select(*schemas.USER_COLUMNS, "ts"), ["userId"], latest_first=["ts"])
-    return latest.select(*schemas.USER_COLUMNS)
+    """User dimension: per userId the attributes of its latest event."""
+    return latest_attributes(activity).select(*schemas.USER_COLUMNS)
 
 
 def time_table(activity: DataFrame, tz: str = "UTC", distinct: bool = False) -> DataFrame:
@@ -111,6 +120,23 @@ def songplays(
     return fact.withColumn("songplays_id", F.monotonically_increasing_id() + F.lit(1))
 
 
+def fan_out_by_month(activity: DataFrame, catalog: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Why the song-play fact has more rows than the log, per UTC year and month.
+
+    ``events`` are timed log rows and ``matched`` those with a catalog record.  ``time_extra`` rows
+    come from events that share a millisecond, ``catalog_extra`` from events that match several
+    records.
+    """
+    match = [r for _, r in MATCH_PAIRS]
+    records = catalog_match_keys(catalog).groupBy(*match).agg(F.count(F.lit(1)).alias("__m"))
+    events, hot = _with_shared_milliseconds(activity.where(F.col("ts").isNotNull()).select("ts", *[l for l, _ in MATCH_PAIRS]), max_broadcast_bytes)
+    matched = left_join(events, records, MATCH_PAIRS, max_broadcast_bytes, hot=hot)
+    wall = calendar.wall_clock("ts")
+    return matched.groupBy(F.year(wall).alias("year"), F.month(wall).alias("month")).agg(
+        F.count(F.lit(1)).alias("events"), F.count("__m").alias("matched"), F.sum(F.col("__k") - 1).alias("time_extra"),
+        F.sum(F.col("__k") * (F.coalesce("__m", F.lit(1)) - 1)).alias("catalog_extra"))
+
+
 def session_play_dedup(fact: DataFrame) -> DataFrame:
     """One play per (userid, level, song_id, artist_id, sessionId), the earliest kept."""
     keys = ["userid", "level", "song_id", "artist_id", "sessionId"]

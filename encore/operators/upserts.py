@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators.dedup import null_safe_equal, one_row_per_key
+from encore.operators.star import latest_attributes
 
 
 def users_upsert(stored: DataFrame, log: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def users_upsert(stored: DataFrame, log: DataFrame) -> DataFrame:
     as they are, so that events may arrive in any order.  NULL and '' are keys like any other.
     """
     known = stored if "last_ts" in stored.columns else stored.withColumn("last_ts", F.lit(None).cast("long"))
-    latest = one_row_per_key(log.select(*schemas.USER_COLUMNS, F.col("ts").alias("last_ts")), ["userId"], latest_first=["last_ts"])
+    latest = latest_attributes(log).withColumnRenamed("ts", "last_ts")
     of = lambda df, source: df.select(F.struct(*schemas.USER_COLUMNS, "last_ts", F.lit(source).alias("source")).alias(source))
     new, old = of(latest, "log"), of(known, "snapshot")
     both = new.join(old, new["log.userId"].eqNullSafe(old["snapshot.userId"]), "full")

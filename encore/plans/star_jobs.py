@@ -266,6 +266,20 @@ def user_erasure(spark: SparkSession, base: str) -> DataFrame:
     return loads.erase_users(spark, root, log.where(F.col("page") == "CancellationConfirmation").select("userId"))
 
 
+def songplays_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Store the song-plays, and explain each month's stored rows by the log; raises an error if a month does not add up."""
+    root = run_folder(spark, "reconciliation")
+    log, catalog = tables.listen_events(spark, base), tables.song_files(spark, base)
+    star_store.write_table(star.songplays(log, catalog), root, "songplays")
+    stored = star_store.read_table(spark, root, "songplays").groupBy("year", "month").agg(F.count(F.lit(1)).alias("stored"))
+    star.fan_out_by_month(log, catalog).join(stored, ["year", "month"], "full").write.parquet(f"{root}/audit")
+    audit = spark.read.parquet(f"{root}/audit")
+    wrong = audit.where(~F.col("stored").eqNullSafe(F.col("events") + F.col("time_extra") + F.col("catalog_extra")))
+    if months := [f"{r['year']}-{r['month']:02}" for r in wrong.select("year", "month").collect()]:
+        raise ValueError(f"Stored song-plays do not match the log in {', '.join(months)}")
+    return audit
+
+
 def month_reload(spark: SparkSession, base: str, month: str = "2024/12") -> DataFrame:
     """Reload users, time and songplays from one month's log files; return the audit."""
     root = run_folder(spark, "month")
@@ -389,6 +403,17 @@ UNION ALL SELECT 'time', count(*) FROM listen_events
 UNION ALL SELECT 'songplays', (SELECT count(*) FROM fact)
 """
 
+SONGPLAYS_RECONCILIATION_SQL = """
+WITH k AS (SELECT ts, count(*) AS k FROM listen_events WHERE ts IS NOT NULL GROUP BY ts),
+m AS (SELECT artist_name, title, duration, count(*) AS m FROM song_files GROUP BY ALL),
+e AS (SELECT epoch_ms(e.ts) AS t, k, m FROM listen_events e JOIN k ON e.ts = k.ts
+      LEFT JOIN m ON e.artist = m.artist_name AND e.song = m.title AND e.length = m.duration)
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, count(*) AS events, count(m) AS matched,
+       CAST(sum(k - 1) AS BIGINT) AS time_extra, CAST(sum(k * (coalesce(m, 1) - 1)) AS BIGINT) AS catalog_extra,
+       CAST(sum(k * coalesce(m, 1)) AS BIGINT) AS stored
+FROM e GROUP BY 1, 2
+"""
+
 USER_ERASURE_SQL = "WITH " + _FACT_ROWS_SQL + """,
 gone AS (SELECT DISTINCT userId FROM listen_events WHERE page = 'CancellationConfirmation' AND userId <> '')
 SELECT 'users' AS table_name, (SELECT count(*) FROM gone) AS erased,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import lifecycle, listening, quality, sequences, usage
+from encore.operators import lifecycle, listeners, listening, quality, sequences, usage
 from encore.sources import tables
 
 
@@ -376,11 +376,21 @@ def user_level_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 USER_LEVEL_HISTORY_SQL = """
-WITH r AS (SELECT userId, ts, level FROM listen_events WHERE userId <> '' AND ts IS NOT NULL AND level IS NOT NULL),
-p AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev FROM r),
+WITH c AS (SELECT userId, ts, level, count(*) AS n FROM listen_events
+           WHERE userId <> '' AND ts IS NOT NULL AND level IS NOT NULL GROUP BY ALL),
+m AS (SELECT userId, ts, count(*) AS kinds, max(level) AS last FROM c GROUP BY userId, ts),
+k AS (SELECT *, max(CASE WHEN kinds <> 2 THEN ts END) OVER (PARTITION BY userId ORDER BY ts) AS known FROM m),
+t AS (SELECT k.*, b.last AS level_known,
+             count(*) FILTER (WHERE k.kinds = 2) OVER (PARTITION BY k.userId, k.known ORDER BY k.ts) AS turn
+      FROM k LEFT JOIN m b ON b.userId = k.userId AND b.ts = k.known),
+r AS (SELECT c.*, CASE WHEN t.kinds <> 2 THEN c.level
+                       WHEN (coalesce(t.level_known, '') = t.last) = (t.turn % 2 = 1) THEN CASE WHEN c.level = t.last THEN '0' ELSE '1' END
+                       ELSE CASE WHEN c.level = t.last THEN '1' ELSE '0' END END AS place
+      FROM c JOIN t ON c.userId = t.userId AND c.ts = t.ts),
+p AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, place) AS prev FROM r),
 g AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> level THEN 1 ELSE 0 END)
-                 OVER (PARTITION BY userId ORDER BY ts, level ROWS UNBOUNDED PRECEDING) AS run FROM p),
-runs AS (SELECT userId, run, any_value(level) AS level, min(ts) AS start, count(*) AS events FROM g GROUP BY userId, run)
+                 OVER (PARTITION BY userId ORDER BY ts, place ROWS UNBOUNDED PRECEDING) AS run FROM p),
+runs AS (SELECT userId, run, any_value(level) AS level, min(ts) AS start, CAST(sum(n) AS BIGINT) AS events FROM g GROUP BY userId, run)
 SELECT userId, level, epoch_ms(start) AS valid_from,
        epoch_ms(lead(start) OVER (PARTITION BY userId ORDER BY run)) AS valid_to, events
 FROM runs
@@ -605,3 +615,74 @@ users AS (SELECT month, count(DISTINCT userId) AS n FROM paid GROUP BY month)
 SELECT fees.month, artist_id, count(*) AS plays, count(DISTINCT userId) AS listeners, sum(fee) / any_value(n) AS share
 FROM fees JOIN users ON fees.month = users.month GROUP BY fees.month, artist_id
 """
+
+
+# ---------------------------------------------------------------- single listeners
+
+def listener_recap(spark: SparkSession, base: str) -> DataFrame:
+    """Every listener's plays, minutes and favourites."""
+    return listeners.listener_recap(_log(spark, base))
+
+
+LISTENER_RECAP_SQL = _DISTINCT_PLAYS_SQL + """,
+u AS (SELECT *, CASE WHEN length > 0 AND NOT isnan(length) THEN length ELSE 0 END AS s FROM p
+      WHERE userId <> '' AND artist IS NOT NULL AND song IS NOT NULL),
+a AS (SELECT userId, artist, count(*) AS n FROM u GROUP BY ALL),
+ar AS (SELECT *, rank() OVER (PARTITION BY artist ORDER BY n DESC) AS fan_rank,
+              row_number() OVER (PARTITION BY userId ORDER BY n DESC, artist) AS place FROM a),
+t AS (SELECT userId, artist, song, row_number() OVER (PARTITION BY userId ORDER BY count(*) DESC, artist, song) AS place
+      FROM u GROUP BY userId, artist, song)
+SELECT u.userId, count(*) AS plays, sum(s) / 60 AS minutes, any_value(ar.artist) AS top_artist, any_value(ar.n) AS top_artist_plays,
+       any_value(fan_rank) AS fan_rank, any_value(t.song) AS top_song, any_value(t.artist) AS top_song_artist
+FROM u JOIN ar ON u.userId = ar.userId AND ar.place = 1 JOIN t ON u.userId = t.userId AND t.place = 1 GROUP BY u.userId
+"""
+
+
+def upgrade_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly way of listeners from the first advert to the upgrade."""
+    return listeners.upgrade_funnel(_log(spark, base))
+
+
+UPGRADE_FUNNEL_SQL = """
+WITH e AS (SELECT userId, ts, page FROM listen_events WHERE userId <> '' AND ts IS NOT NULL),
+a AS (SELECT userId, min(ts) AS t FROM e WHERE page = 'Advert' GROUP BY userId),
+o AS (SELECT e.userId, min(ts) AS t FROM e JOIN a ON e.userId = a.userId WHERE page = 'Upgrade' AND ts > t GROUP BY e.userId),
+s AS (SELECT e.userId, min(ts) AS t FROM e JOIN o ON e.userId = o.userId WHERE page = 'SubmitUpgrade' AND ts > t GROUP BY e.userId)
+SELECT CAST(date_trunc('week', epoch_ms(a.t)) AS DATE) AS week_start, count(*) AS saw_advert, count(o.t) AS opened_upgrade, count(s.t) AS upgraded
+FROM a LEFT JOIN o ON a.userId = o.userId LEFT JOIN s ON a.userId = s.userId GROUP BY 1
+"""
+
+
+def shared_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that play in two sessions at once."""
+    return listeners.shared_accounts(_log(spark, base))
+
+
+SHARED_ACCOUNTS_SQL = _DISTINCT_PLAYS_SQL + """,
+r AS (SELECT userId, sessionId, ts AS s, ts + CAST(ceil(length) AS BIGINT) * 1000 AS e FROM p
+      WHERE userId <> '' AND length > 0 AND isfinite(length)),
+b AS (SELECT a.userId, greatest(a.s, b.s) AS s, least(a.e, b.e) AS e, a.sessionId
+      FROM r a JOIN r b ON a.userId = b.userId AND a.sessionId <> b.sessionId AND a.s < b.e AND b.s < a.e),
+m AS (SELECT userId, s, e, max(e) OVER (PARTITION BY userId ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS done FROM b)
+SELECT m.userId, CAST(sum(greatest(0, e - greatest(s, coalesce(done, s)))) AS BIGINT) AS shared_ms, any_value(n) AS sessions, epoch_ms(min(s)) AS first_at
+FROM m JOIN (SELECT userId, count(DISTINCT sessionId) AS n FROM b GROUP BY userId) c ON m.userId = c.userId GROUP BY m.userId
+"""
+
+
+def track_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """How every track is received: plays, likes, dislikes and playlist additions."""
+    return listeners.track_feedback(_log(spark, base))
+
+
+TRACK_FEEDBACK_SQL = """
+WITH e AS (SELECT DISTINCT * EXCLUDE (file_path) FROM listen_events WHERE page IN ('NextSong', 'Like', 'Dislike', 'AddToPlaylist')),
+f AS (SELECT sessionId, itemInSession AS item, artist, song, row_number() OVER (PARTITION BY sessionId, itemInSession
+        ORDER BY artist NULLS LAST, song NULLS LAST) AS place FROM e WHERE page = 'NextSong'),
+c AS (SELECT e.page, f.artist, f.song FROM (SELECT * FROM e WHERE page <> 'NextSong') e
+      ASOF LEFT JOIN (SELECT * FROM f WHERE place = 1) f ON e.sessionId = f.sessionId AND e.itemInSession > f.item
+      UNION ALL SELECT page, artist, song FROM e WHERE page = 'NextSong')
+SELECT CASE WHEN song IS NOT NULL THEN artist END AS artist, CASE WHEN artist IS NOT NULL THEN song END AS song,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays, count(*) FILTER (WHERE page = 'Like') AS likes,
+       count(*) FILTER (WHERE page = 'Dislike') AS dislikes, count(*) FILTER (WHERE page = 'AddToPlaylist') AS playlist_adds
+FROM c GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (star_jobs.report_pack, star_jobs.REPORT_PACK_SQL),
     (star_jobs.time_dim_distinct, star_jobs.TIME_DIM_DISTINCT_SQL),
     (star_jobs.month_reload, star_jobs.MONTH_RELOAD_SQL),
+    (star_jobs.songplays_reconciliation, star_jobs.SONGPLAYS_RECONCILIATION_SQL),
     (star_jobs.user_erasure, star_jobs.USER_ERASURE_SQL),
     (landing_jobs.users_upsert, landing_jobs.USERS_UPSERT_SQL),
     (landing_jobs.landing_parse, landing_jobs.LANDING_PARSE_SQL),
