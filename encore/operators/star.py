@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import calendar
+from encore.metrics import observed
 from encore.operators.dedup import one_row_per_key
 from encore.operators.joins import DEFAULT_BROADCAST_BYTES, HOT_SHARE, fits_broadcast, frequent_keys, hot_among, left_join
 from encore.workspace import shared_root
@@ -76,11 +77,12 @@ def _with_shared_milliseconds(events: DataFrame, max_broadcast_bytes: int) -> tu
     counts = events.observe(seen, F.count(F.lit(1)).alias("rows"), frequent_keys(match).alias("frequent")).groupBy("ts").count()
     shared_root(events.sparkSession)
     shared = counts.where(F.col("count") > 1).select(F.col("ts").alias("__ts"), F.col("count").alias("__k")).checkpoint()
-    rows = int(seen.get["rows"])
+    found = observed(seen, rows=0, frequent=None)
+    rows = int(found["rows"])
     small = fits_broadcast(shared, max_broadcast_bytes)
     hot = [] if small else [r[0] for r in shared.where(F.col("__k") >= max(2, rows * HOT_SHARE)).select(F.xxhash64("__ts")).collect()]
     joined = left_join(events, shared, [("ts", "__ts")], broadcast=small, hot=hot)
-    return joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts"), hot_among(seen.get["frequent"], rows)
+    return joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts"), hot_among(found["frequent"], rows)
 
 
 def songplays(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import schemas
+from encore.metrics import observed
 
 _ROWS_PER_WRITER, _FOLDERS_PER_WRITER = 4_000_000, 400
 
@@ -63,7 +64,7 @@ def write_table(df: DataFrame, root: str, table: str, partition_by: list[str] |
     writer.parquet(table_path(root, table))
     if table_folders(df.sparkSession, root, table) != [_own_folder(table)]:
         switch_tables(df.sparkSession, root, {table: [_own_folder(table)]})
-    return int(obs.get["rows"])
+    return int(observed(obs, rows=0)["rows"])
 
 
 SNAPSHOTS, MOST_PARTS = "_snapshots", 32
@@ -138,7 +139,7 @@ def store_part(df: DataFrame, root: str, table: str, part: str) -> tuple[str, in
     folder = f"{_own_folder(table).removesuffix('.parquet')}-parts/{part}"
     written = Observation(f"part_{table}")
     rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
-    return folder, int(written.get["rows"])
+    return folder, int(observed(written, rows=0)["rows"])
 
 
 def store_more(df: DataFrame, root: str, table: str, part: str) -> tuple[list[str], int]:

@@ -198,3 +198,10 @@ def test_json_sources_and_load_from_files(spark, tmp_path):
     audit = {r["table_name"]: r["row_count"] for r in file_loads.refresh_from_json(spark, src, str(tmp_path / "dst")).collect()}
     assert audit["songs"] == 3 and audit["artists"] == 2 and audit["songplays"] == 11
     assert audit["time"] == len(EVENTS) + 1
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_a_month_without_events_loads_empty_tables(spark, catalog, activity, tmp_path, limit):
+    assert star.songplays(activity.where("ts < 0"), catalog, max_broadcast_bytes=limit).count() == 0
+    counts = loads.load_activity(activity, catalog, str(tmp_path), months=["1999/01"])
+    assert counts == {"users": 0, "time": 0, "songplays": 0, "log_rows": 0}
