@@ -14,6 +14,7 @@ from encore.functions import calendar
 from encore.operators.joins import left_join
 from encore.operators.ordered import with_previous, with_running_max
 from encore.operators.usage import PLAY_PAGE, is_user, timed
+from encore.workspace import shared_root
 
 HOUR_MS = 3_600_000
 
@@ -169,8 +170,17 @@ def user_level_history(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     first, so a user has at most one new run at any moment.
     """
     rows = _user_rows(log).where(F.col("level").isNotNull())
-    moments = rows.groupBy("userId", "ts", "level").agg(F.count(F.lit(1)).alias("n")).groupBy("userId", "ts").agg(
-        F.array_sort(F.collect_list(F.struct("level", "n"))).alias("levels")).withColumn("__tb", F.floor(F.col("ts") / F.lit(bucket_ms)))
+    rows = rows.select("userId", "ts", "level", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__tb"))
+    # Most buckets have one level, and count as one moment.
+    levels = rows.groupBy("userId", "__tb", "level").agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("n"))
+    levels = levels.withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("userId", "__tb")))
+    plain = levels.where("kinds = 1").select("userId", "__tb", "ts", F.array(F.struct("level", "n")).alias("levels"))
+    mixed = rows.join(levels.where("kinds > 1").select("userId", "__tb"), ["userId", "__tb"], "left_semi")
+    shared_root(log.sparkSession)
+    moments = plain.unionByName(
+        mixed.groupBy("userId", "__tb", "ts", "level").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("userId", "__tb", "ts").agg(F.array_sort(F.collect_list(F.struct("level", "n"))).alias("levels"))
+    ).checkpoint()  # by now a row or two an hour; the scans below read it several times
     # A moment with two levels turns the current one over; any other leaves its last.
     tied = F.size("levels") == 2
     left = F.when(~tied, F.struct("ts", F.element_at("levels", -1)["level"].alias("level")))

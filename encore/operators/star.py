@@ -66,23 +66,29 @@ def catalog_match_keys(catalog: DataFrame) -> DataFrame:
     ).select("artist_name", "title", "duration", "song_id", "artist_id")
 
 
-def _with_shared_milliseconds(events: DataFrame, max_broadcast_bytes: int) -> tuple[DataFrame, list[int]]:
-    """Events with ``__k``, the number of events in their millisecond, and the hot keys of the catalog match.
+def _matched(events: DataFrame, records: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Events with ``__k``, the number of events in their millisecond, and with the catalog records that match them.
 
-    One pass counts the milliseconds and observes the keys.  Only shared milliseconds are
+    One pass counts the milliseconds, and observes the hot keys of the match if that can't be a
+    broadcast.  Only shared milliseconds are
     kept in the lookup, and counts are combined on the map side, so that no task gathers a hot one.
     """
-    seen = Observation()
-    match = [l for l, _ in MATCH_PAIRS]
-    counts = events.observe(seen, F.count(F.lit(1)).alias("rows"), frequent_keys(match).alias("frequent")).groupBy("ts").count()
     shared_root(events.sparkSession)
+    records = records.checkpoint()
+    few_records = fits_broadcast(records, max_broadcast_bytes)
+    figures = [F.count(F.lit(1)).alias("rows")]
+    if not few_records:
+        figures.append(frequent_keys([l for l, _ in MATCH_PAIRS]).alias("frequent"))
+    seen = Observation()
+    counts = events.observe(seen, *figures).groupBy("ts").count()
     shared = counts.where(F.col("count") > 1).select(F.col("ts").alias("__ts"), F.col("count").alias("__k")).checkpoint()
     found = observed(seen, rows=0, frequent=None)
     rows = int(found["rows"])
     small = fits_broadcast(shared, max_broadcast_bytes)
     hot = [] if small else [r[0] for r in shared.where(F.col("__k") >= max(2, rows * HOT_SHARE)).select(F.xxhash64("__ts")).collect()]
     joined = left_join(events, shared, [("ts", "__ts")], broadcast=small, hot=hot)
-    return joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts"), hot_among(found["frequent"], rows)
+    counted = joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts")
+    return left_join(counted, records, MATCH_PAIRS, broadcast=few_records, hot=hot_among(found["frequent"], rows))
 
 
 def songplays(
@@ -101,13 +107,11 @@ def songplays(
     events = activity.where(F.col("ts").isNotNull()).select(
         "ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song", "length"
     )
-    keys, hot = catalog_match_keys(catalog), None
+    keys = catalog_match_keys(catalog)
     if one_per_event:
-        keys = one_row_per_key(keys, ["artist_name", "title", "duration"])
+        matched = left_join(events, one_row_per_key(keys, ["artist_name", "title", "duration"]), MATCH_PAIRS, max_broadcast_bytes)
     else:
-        events, hot = _with_shared_milliseconds(events, max_broadcast_bytes)
-    matched = left_join(events, keys, MATCH_PAIRS, max_broadcast_bytes, hot=hot)
-    if not one_per_event:
+        matched = _matched(events, keys, max_broadcast_bytes)
         # The millisecond fan-out depends only on the event, so it is applied
         # after the catalog join instead of joining a time table.
         matched = matched.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__k").cast("int"))))
@@ -131,8 +135,8 @@ def fan_out_by_month(activity: DataFrame, catalog: DataFrame, max_broadcast_byte
     """
     match = [r for _, r in MATCH_PAIRS]
     records = catalog_match_keys(catalog).groupBy(*match).agg(F.count(F.lit(1)).alias("__m"))
-    events, hot = _with_shared_milliseconds(activity.where(F.col("ts").isNotNull()).select("ts", *[l for l, _ in MATCH_PAIRS]), max_broadcast_bytes)
-    matched = left_join(events, records, MATCH_PAIRS, max_broadcast_bytes, hot=hot)
+    events = activity.where(F.col("ts").isNotNull()).select("ts", *[l for l, _ in MATCH_PAIRS])
+    matched = _matched(events, records, max_broadcast_bytes)
     wall = calendar.wall_clock("ts")
     return matched.groupBy(F.year(wall).alias("year"), F.month(wall).alias("month")).agg(
         F.count(F.lit(1)).alias("events"), F.count("__m").alias("matched"), F.sum(F.col("__k") - 1).alias("time_extra"),
