@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, same_bag
+from conftest import norm, rows_of, same_bag
 from encore.operators import graph, lifecycle, sequences
 from encore.plans import insight_jobs, usage_jobs
 from encore.sources import tables
@@ -162,7 +162,7 @@ def test_relaxed_matching_matches_python(spark, sf01):
     for a, s, l in tracks:
         exact = {r["song_id"] for r in cat if r["artist_name"] == a and r["title"] == s and r["duration"] == l} - {None}
         relaxed = {r["song_id"] for r in index[(_norm(a), _norm(s))] if abs(r["duration"] - l) <= 0.001} - {None}
-        want.append((a, s, round(l, 6), len(exact), len(relaxed)))
+        want.append((a, s, norm(l), len(exact), len(relaxed)))
     got = rows_of(usage_jobs.catalog_match_relaxed(spark, sf01))
     assert same_bag(got, want)
     assert all(r[4] >= r[3] for r in got)
@@ -189,7 +189,7 @@ def test_similar_tracks_match_brute_force(spark, sf001):
                 if b != a:
                     together[b] += 1
         ranked = sorted((-(c / math.sqrt(len(us) * len(listeners[b]))), b) for b, c in together.items())[:10]
-        want += [(a[0], a[1], k + 1, b[0], b[1], round(-s, 6)) for k, (s, b) in enumerate(ranked)]
+        want += [(a[0], a[1], k + 1, b[0], b[1], norm(-s)) for k, (s, b) in enumerate(ranked)]
     # Small blocks so the tiling (several row and column blocks) is exercised.
     got = rows_of(similarity.similar_tracks(log, block=40))
     assert same_bag(got, want)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import duck_rows, rows_of, same_bag
 from encore import schemas
 from encore.operators import models, sketches, star, upserts, usage
-from encore.plans import insight_jobs, landing_jobs, loads, stream_jobs
+from encore.plans import insight_jobs, landing_jobs, stream_jobs
 from encore.sources import landing, star_store, tables
 from encore.streaming import flows
 
@@ -121,10 +121,8 @@ def test_upgrade_scores_rank_later_upgrades(spark, sf01):
 
 def test_landing_batch_keeps_the_star_whole(spark, sf001, tmp_path):
     root, cat, log = str(tmp_path), tables.song_files(spark, sf001), tables.listen_events(spark, sf001)
-    loads.load_catalog(cat.limit(20), root)
-    loads.load_activity(log, cat, root, one_per_event=True)
-    landing_jobs.start_ledger(spark, root)
-    counts = landing_jobs.apply_landing_batch(spark, tables.landing_lines(spark, sf001), cat, root)
+    landing_jobs.start_star(spark, log, cat.limit(20), tables.user_snapshot(spark, sf001), root)
+    counts = landing_jobs.apply_landing_batch(spark, tables.landing_lines(spark, sf001), cat, root, "b")
     plays, times = (star_store.read_table(spark, root, t) for t in ("songplays", "time"))
     assert counts["songplays_appended"] > 0
     assert plays.count() == plays.select("songplays_id").distinct().count()
