@@ -15,7 +15,6 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,12 +72,10 @@ _SNAPSHOT_SCHEMA = "number long, table string, folders array<string>"
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame | None:
     """All snapshots of the star; None where every table is in its own folder."""
-    try:
-        return spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{root.rstrip('/')}/{SNAPSHOTS}")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{SNAPSHOTS}")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
+    return spark.read.schema(_SNAPSHOT_SCHEMA).parquet(path.toString())
 
 
 def _newest_snapshot(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
