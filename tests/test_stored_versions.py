@@ -138,3 +138,25 @@ def test_fact_without_broadcasts_reads_the_log_twice(spark, sf001):
 def test_titles_come_in_ascending_order_of_plays(spark, sf01):
     totals = [r["total"] for r in star_jobs.plays_by_title(spark, sf01).collect()]
     assert totals == sorted(totals) and len(totals) > 5
+
+
+def test_songs_are_stored_in_spark_named_folders_without_hadoop_files(spark, tmp_path):
+    # Made-up ids with characters that a folder's name can't hold.
+    ids = ["a/b=c", "100%", "{x}[y]^", "quote'\"#?:*\\", "tab\there", "ü 1", None]
+    rows = [(f"s{i}", "t", a, 1990 + i, 1.0) for i, a in enumerate(ids)] + [("n", None, "a", None, None)]
+    songs = spark.createDataFrame(rows, "song_id string, title string, artist_id string, year long, duration double")
+    for _ in range(2):  # the second load replaces the first
+        assert star_store.write_table(songs, str(tmp_path), "songs") == len(rows)
+    stored = star_store.read_table(spark, str(tmp_path), "songs").select(*songs.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(rows)
+    assert (tmp_path / "songs.parquet" / "year=1990" / "artist_id=a%2Fb%3Dc").is_dir()
+    # Hadoop would start processes for each file, and leave a check sum beside it.
+    assert not list((tmp_path / "songs.parquet").glob("*/*/.*.crc"))
+    assert [p.name for p in tmp_path.iterdir()] == ["songs.parquet"]
+
+
+def test_an_empty_catalog_replaces_the_stored_songs(spark, tmp_path):
+    songs = spark.createDataFrame([("s", "t", "a", 1990, 1.0)], "song_id string, title string, artist_id string, year long, duration double")
+    star_store.write_table(songs, str(tmp_path), "songs")
+    assert star_store.write_table(songs.limit(0), str(tmp_path), "songs") == 0
+    assert star_store.read_table(spark, str(tmp_path), "songs").count() == 0
