@@ -193,3 +193,14 @@ def test_similar_tracks_match_brute_force(spark, sf001):
     # Small blocks so the tiling (several row and column blocks) is exercised.
     got = rows_of(similarity.similar_tracks(log, block=40))
     assert same_bag(got, want)
+    # Several ranges of partners give the same, and so do lists that are counted piece by piece.
+    assert same_bag(rows_of(similarity.similar_tracks(log, block=40, partner_range=50)), want)
+
+
+def test_long_lists_of_partners_are_counted_in_pieces(monkeypatch):
+    from encore.operators import similarity
+
+    monkeypatch.setattr(similarity, "ENTRIES_AT_ONCE", 3)
+    partners, starts, sizes = np.array([0, 1, 2, 0, 2, 1, 0, 1, 2, 3]), np.array([6, 0, 3]), np.array([4, 3, 2])
+    found, counts = similarity._counts(partners, starts, sizes, 5)
+    assert (found.tolist(), counts.tolist()) == ([0, 1, 2, 3], [3, 2, 3, 1])
