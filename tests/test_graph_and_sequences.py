@@ -204,3 +204,24 @@ def test_long_lists_of_partners_are_counted_in_pieces(monkeypatch):
     partners, starts, sizes = np.array([0, 1, 2, 0, 2, 1, 0, 1, 2, 3]), np.array([6, 0, 3]), np.array([4, 3, 2])
     found, counts = similarity._counts(partners, starts, sizes, 5)
     assert (found.tolist(), counts.tolist()) == ([0, 1, 2, 3], [3, 2, 3, 1])
+
+
+def test_best_unplayed_tracks_equal_brute_force(monkeypatch):
+    import pyarrow as pa
+
+    from encore.operators import models
+
+    monkeypatch.setattr(models, "USERS_AT_ONCE", 3)
+    random = np.random.default_rng(1)
+    users, tracks = random.normal(size=(7, 4)).astype("f4"), random.normal(size=(20, 4)).astype("f4")
+    ids = random.permutation(100)[:20]
+    played = [None, [], ids.tolist(), ids[:18].tolist(), ids[3:5].tolist(), ids[:1].tolist(), ids[5:].tolist()]
+    floats, ints = pa.list_(pa.float32()), pa.list_(pa.int32())
+    got = models._best_unplayed(5)(
+        pa.table({"u": pa.array(range(7), pa.int32()), "features": pa.array(users.tolist(), floats), "played": pa.array(played, ints)}),
+        pa.table({"i": pa.array(ids, pa.int32()), "features": pa.array(tracks.tolist(), floats)}))
+    want = set()
+    for u, mine in enumerate(played):
+        left = sorted((-float(users[u] @ tracks[k]), int(i)) for k, i in enumerate(ids) if i not in (mine or []))
+        want |= {(u, i) for _, i in left[:5]}
+    assert set(zip(got["u"].to_pylist(), got["i"].to_pylist())) == want and got.num_rows == len(want)
