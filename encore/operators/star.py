@@ -126,6 +126,22 @@ def songplays(
     return fact.withColumn("songplays_id", F.monotonically_increasing_id() + F.lit(1))
 
 
+def id_audit(fact: DataFrame) -> DataFrame:
+    """Row count, distinct id count and positivity of ``songplays_id``.
+
+    Ids count up within each task's rows.  64 neighbours share one group and a bit each, which
+    counts the distinct ones exactly in little memory.
+    """
+    number = F.col("songplays_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    ids = fact.groupBy(F.shiftright(number, 6)).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_count(F.bit_or(bit)).alias("distinct_ids"),
+        F.bool_and(number.isNotNull() & (number > 0)).alias("positive"))
+    return ids.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("distinct_ids"), F.lit(0)).alias("distinct_ids"),
+        F.coalesce(F.bool_and("positive"), F.lit(True)).alias("all_positive"))
+
+
 def fan_out_by_month(activity: DataFrame, catalog: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Why the song-play fact has more rows than the log, per UTC year and month.
 

@@ -84,11 +84,7 @@ def session_play_dedup(spark: SparkSession, base: str) -> DataFrame:
 def songplay_id_audit(spark: SparkSession, base: str) -> DataFrame:
     """Row count, distinct id count and positivity of the fact's surrogate id."""
     fact = star.songplays(tables.listen_events(spark, base), tables.song_files(spark, base))
-    return fact.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("songplays_id").alias("distinct_ids"),
-        F.coalesce(F.bool_and(F.col("songplays_id").isNotNull() & (F.col("songplays_id") > 0)), F.lit(True)).alias("all_positive"),
-    )
+    return star.id_audit(fact)
 
 
 SONGPLAY_ID_AUDIT_SQL = """

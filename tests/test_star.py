@@ -205,3 +205,10 @@ def test_a_month_without_events_loads_empty_tables(spark, catalog, activity, tmp
     assert star.songplays(activity.where("ts < 0"), catalog, max_broadcast_bytes=limit).count() == 0
     counts = loads.load_activity(activity, catalog, str(tmp_path), months=["1999/01"])
     assert counts == {"users": 0, "time": 0, "songplays": 0, "log_rows": 0}
+
+
+def test_id_audit_counts_distinct_ids_without_holding_them(spark):
+    ids = [1, 2, 64, 64, 65, 2**33 + 1, 0, -5, None, None]
+    audit = star.id_audit(spark.createDataFrame([(i,) for i in ids], "songplays_id long"))
+    assert rows_of(audit) == [(10, 7, False)]
+    assert rows_of(star.id_audit(spark.range(1, 1001).select(F.col("id").alias("songplays_id")))) == [(1000, 1000, True)]
