@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.joins import left_join
+
 
 def _ascending_key(c: str, descending: bool, dtype) -> list[Column]:
     # (is NULL, value): NULLs sort last in either direction.
@@ -47,9 +49,38 @@ def one_row_per_key(df: DataFrame, keys: list[str], latest_first: list[str] | No
     return picked.select(*[out[c] for c in df.columns])
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that together tell rows apart by ``columns``, NULL equal to NULL.
+
+    A hash passes over NULLs, so which columns are NULL is hashed too.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(nulls, *columns).alias("__digest1"), F.xxhash64(F.lit(1), *reversed(columns), nulls).alias("__digest2")]
+
+
+def distinct_by(df: DataFrame, identity: list[str], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns, which are some of ``identity``, of each distinct row by ``identity``.
+
+    Only they and a digest of the row are shuffled and held in memory, not the row.
+    """
+    return df.select(*keep, *row_digest(identity)).distinct().select(*keep)
+
+
+def mark_repeats(df: DataFrame, identity: list[str], name: str) -> DataFrame:
+    """Add ``name``, true on every row that may have an equal in ``identity`` and NULL on rows that have none.
+
+    Rows are counted by a hash, so that whole rows are compared only where there is a repeat.
+    """
+    hashed = df.withColumn("__row", row_digest(identity)[0])
+    repeated = hashed.groupBy("__row").count().where("count > 1").select(F.col("__row").alias("__again"), F.lit(True).alias(name))
+    return left_join(hashed, repeated, [("__row", "__again")]).drop("__row", "__again")
+
+
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     """One row per distinct row (NULL equal to NULL) with the number of identical rows."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+    marked = mark_repeats(df, df.columns, "__repeated")
+    once = marked.where(F.col("__repeated").isNull()).select(*df.columns, F.lit(1).cast("long").alias(name))
+    return once.union(marked.where("__repeated").groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)))
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import duck_rows, rows_of, same_bag
 from encore import schemas
-from encore.operators import lifecycle, listeners, listening
+from encore.operators import lifecycle, listeners, listening, quality
 from encore.plans import insight_jobs
 
 DAY = 86_400_000
@@ -111,3 +111,15 @@ def duck_regions(spark, locations):
 def test_recap_of_repeated_rows(spark, odd):
     from encore.plans import usage_jobs
     assert same_bag(rows_of(usage_jobs.listener_recap(spark, odd)), duck_rows(odd, usage_jobs.LISTENER_RECAP_SQL))
+
+
+def hashed_first(df):
+    """Whether rows without a repeat are known by their hash, and so left out of the grouping of whole rows."""
+    return "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_repeated_rows_are_grouped_whole(spark):
+    row = play("1", 1, 0, 60.0)
+    copies = quality.exact_duplicate_events(log_of(spark, [row, row, dict(row, auth="x"), dict(row, method="x"), dict(row, file_path="log_data/y.json")]))
+    assert hashed_first(copies)
+    assert sorted(r["copies"] for r in copies.collect()) == [1, 1, 1, 2]
