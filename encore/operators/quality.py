@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import calendar, text
-from encore.operators.dedup import count_copies
+from encore.operators.dedup import count_copies, mark_repeats
 from encore.operators.joins import left_join
 from encore.operators.star import catalog_match_keys
 from encore.operators.usage import PLAY_PAGE, plays
@@ -67,7 +67,8 @@ def exact_duplicate_events(log: DataFrame) -> DataFrame:
 
 def redelivered_events(log: DataFrame) -> DataFrame:
     identity = [c for c in log.columns if c != "file_path"]
-    per = log.groupBy(*identity).agg(
+    repeats = mark_repeats(log, identity, "__repeated").where("__repeated")
+    per = repeats.groupBy(*identity).agg(
         F.count_distinct("file_path").alias("files"),
         F.min("file_path").alias("first_file"),
         F.max("file_path").alias("last_file"),

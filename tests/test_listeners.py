@@ -123,3 +123,10 @@ def test_only_repeated_rows_are_grouped_whole(spark):
     copies = quality.exact_duplicate_events(log_of(spark, [row, row, dict(row, auth="x"), dict(row, method="x"), dict(row, file_path="log_data/y.json")]))
     assert hashed_first(copies)
     assert sorted(r["copies"] for r in copies.collect()) == [1, 1, 1, 2]
+
+
+def test_only_repeated_events_are_searched_for_files(spark):
+    row = play("1", 1, 0, 60.0)
+    found = quality.redelivered_events(log_of(spark, [row, row, dict(row, ts=1), dict(row, file_path="log_data/y.json"), dict(row, ts=2), dict(row, ts=2)]))
+    assert hashed_first(found)
+    assert [(r["files"], r["first_file"], r["last_file"]) for r in found.collect()] == [(2, "log_data/x.json", "log_data/y.json")]
