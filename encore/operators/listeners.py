@@ -27,7 +27,7 @@ def listener_recap(events: DataFrame) -> DataFrame:
     listeners are ranked by how many have each number of plays, so that no task sorts them all.
     """
     length = F.when((F.col("length") > 0) & ~F.isnan("length"), F.col("length")).otherwise(0.0)
-    plays = distinct_plays(events.where(is_user() & F.col("artist").isNotNull() & F.col("song").isNotNull()))
+    plays = distinct_plays(events.where(is_user() & F.col("artist").isNotNull() & F.col("song").isNotNull()), "userId", "artist", "song", "length")
     tracks = plays.groupBy("userId", "artist", "song").agg(F.count(F.lit(1)).alias("plays"), F.sum(length).alias("seconds"))
     artists = tracks.groupBy("userId", "artist").agg(F.sum("plays").alias("plays"))
     users = tracks.groupBy("userId").agg(F.sum("plays").alias("all_plays"), F.sum("seconds").alias("seconds"), _most("artist", "song").alias("track"))

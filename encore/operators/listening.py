@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import calendar
+from encore.operators.dedup import distinct_by
 from encore.operators.joins import left_join
 from encore.operators.star import MATCH_PAIRS, catalog_match_keys
 from encore.operators.usage import PLAY_PAGE, is_user
 
 
-def distinct_plays(events: DataFrame) -> DataFrame:
-    """Timed plays; an event delivered again, in any file, is the same play."""
+def distinct_plays(events: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of timed plays; an event delivered again, in any file, is the same play."""
     fields = [name for name, _ in schemas.LOG_FIELDS]
-    return events.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()).select(*fields).distinct()
+    return distinct_by(events.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()), fields, list(keep))
 
 
 def play_runs(events: DataFrame, *keys: str) -> DataFrame:
@@ -37,12 +38,15 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     order within each hour.  A play still running at an hour's start is carried into it, so
     hours are counted apart from each other, and no task sees more than one hour's moments.
     """
-    runs = play_runs(distinct_plays(events))
+    runs = play_runs(distinct_plays(events, "page", "ts", "length"))
+    step = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("step"))
     first, last = hour_of("start") + calendar.MS_PER_HOUR, hour_of(F.col("end") - 1)
-    carried = runs.where(first <= last).select(F.explode(F.sequence(first, last, F.lit(calendar.MS_PER_HOUR))).alias("at"), F.lit(1).alias("step"))
-    starts = runs.select(F.col("start").alias("at"), F.lit(1).alias("step"))
-    ends = runs.where(F.col("end") % calendar.MS_PER_HOUR != 0).select(F.col("end").alias("at"), F.lit(-1).alias("step"))
-    moments = starts.union(ends).union(carried).groupBy("at").agg(F.sum("step").alias("step")).withColumn("hour", hour_of("at"))
+    carried = F.when(first <= last, F.transform(F.sequence(first, F.greatest(first, last), F.lit(calendar.MS_PER_HOUR)), lambda at: step(at, 1)))
+    ends = F.when(F.col("end") % calendar.MS_PER_HOUR != 0, F.array(step(F.col("end"), -1)))
+    # All moments of a play come from one row, so the plays are told apart only once.
+    none = F.array().cast("array<struct<at: long, step: int>>")
+    moments = runs.select(F.inline(F.concat(F.array(step(F.col("start"), 1)), F.coalesce(ends, none), F.coalesce(carried, none))))
+    moments = moments.groupBy("at").agg(F.sum("step").alias("step")).withColumn("hour", hour_of("at"))
     running = F.sum("step").over(Window.partitionBy("hour").orderBy("at"))
     best = F.max(F.struct(F.col("running"), (-F.col("at")).alias("before"))).alias("best")
     per_day = moments.withColumn("running", running).where("running > 0").groupBy(calendar.utc_date("hour").alias("day")).agg(best)
@@ -57,7 +61,7 @@ def artist_payout_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
     smallest id if there are several; NULL is a group for plays without one.
     """
     month = F.trunc(calendar.utc_date("ts"), "month").alias("month")
-    paid = distinct_plays(events.where((F.col("level") == "paid") & is_user()))
+    paid = distinct_plays(events.where((F.col("level") == "paid") & is_user()), "ts", "userId", *[l for l, _ in MATCH_PAIRS])
     played = paid.groupBy(month, "userId", *[l for l, _ in MATCH_PAIRS]).agg(F.count(F.lit(1)).alias("plays"))
     artist = catalog_match_keys(catalog).groupBy(*[r for _, r in MATCH_PAIRS]).agg(F.min("artist_id").alias("artist_id"))
     per_user = left_join(played, artist, MATCH_PAIRS).groupBy("month", "userId", "artist_id").agg(F.sum("plays").alias("plays"))

@@ -113,6 +113,19 @@ def test_recap_of_repeated_rows(spark, odd):
     assert same_bag(rows_of(usage_jobs.listener_recap(spark, odd)), duck_rows(odd, usage_jobs.LISTENER_RECAP_SQL))
 
 
+def groups_whole_events(df):
+    """Whether some aggregate of the plan groups by the long texts of an event."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any("Aggregate" in line and "userAgent" in line for line in plan.splitlines())
+
+
+def test_peak_groups_plays_by_digest(spark):
+    log = log_of(spark, [play("1", 1, 0, 100.0), play("1", 1, 0, 100.0), play("1", 1, 0, 100.0, song="S"), play("1", 1, 0, 100.0, artist="S")])
+    peak = listening.peak_concurrent_plays(log)
+    assert not groups_whole_events(peak)
+    assert [r["peak"] for r in peak.collect()] == [3]
+
+
 def hashed_first(df):
     """Whether rows without a repeat are known by their hash, and so left out of the grouping of whole rows."""
     return "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
