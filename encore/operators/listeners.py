@@ -11,6 +11,7 @@ from encore.operators.joins import left_join
 from encore.operators.listening import distinct_plays, hour_of, play_runs
 from encore.operators.ordered import with_running_max
 from encore.operators.usage import PLAY_PAGE, is_user
+from encore.workspace import shared_root
 
 REACTIONS = {"Like": "likes", "Dislike": "dislikes", "AddToPlaylist": "playlist_adds"}
 
@@ -29,13 +30,16 @@ def listener_recap(events: DataFrame) -> DataFrame:
     length = F.when((F.col("length") > 0) & ~F.isnan("length"), F.col("length")).otherwise(0.0)
     plays = distinct_plays(events.where(is_user() & F.col("artist").isNotNull() & F.col("song").isNotNull()), "userId", "artist", "song", "length")
     tracks = plays.groupBy("userId", "artist", "song").agg(F.count(F.lit(1)).alias("plays"), F.sum(length).alias("seconds"))
-    artists = tracks.groupBy("userId", "artist").agg(F.sum("plays").alias("plays"))
-    users = tracks.groupBy("userId").agg(F.sum("plays").alias("all_plays"), F.sum("seconds").alias("seconds"), _most("artist", "song").alias("track"))
-    favourites = artists.groupBy("userId").agg(_most("artist").alias("artist"))
+    shared_root(events.sparkSession)
+    artists = tracks.groupBy("userId", "artist").agg(
+        F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"), _most("song").alias("track")).checkpoint()
+    users = artists.groupBy("userId").agg(
+        F.sum("plays").alias("all_plays"), F.sum("seconds").alias("seconds"), _most("artist").alias("artist"),
+        F.min(F.struct("track.less", "artist", "track.song")).alias("track"))
     levels = artists.groupBy("artist", "plays").agg(F.count(F.lit(1)).alias("users"))
     above = Window.partitionBy("artist").orderBy(F.desc("plays")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = levels.select(F.col("artist").alias("of_artist"), F.col("plays").alias("at_plays"), (F.coalesce(F.sum("users").over(above), F.lit(0)) + 1).alias("fan_rank"))
-    recap = users.join(favourites, "userId").select(
+    recap = users.select(
         "userId", F.col("all_plays").alias("plays"), (F.col("seconds") / 60).alias("minutes"), F.col("artist.artist").alias("top_artist"),
         (-F.col("artist.less")).alias("top_artist_plays"), F.col("track.song").alias("top_song"), F.col("track.artist").alias("top_song_artist"))
     ranked = left_join(recap, ranks, [("top_artist", "of_artist"), ("top_artist_plays", "at_plays")])

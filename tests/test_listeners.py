@@ -126,6 +126,14 @@ def test_peak_groups_plays_by_digest(spark):
     assert [r["peak"] for r in peak.collect()] == [3]
 
 
+def test_recap_groups_plays_by_digest(spark):
+    track = dict(artist="A", song="S")
+    log = log_of(spark, [play("1", 1, 0, 60.0, **track), play("1", 1, 0, 60.0, **track), play("1", 1, 0, 60.0, auth="x", **track), play("1", 1, 0, 60.0, method="x", **track)])
+    recap = listeners.listener_recap(log)
+    assert not groups_whole_events(recap)
+    assert [(r["plays"], r["minutes"]) for r in recap.collect()] == [(3, 3.0)]
+
+
 def hashed_first(df):
     """Whether rows without a repeat are known by their hash, and so left out of the grouping of whole rows."""
     return "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
