@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import calendar
+from encore.operators.dedup import distinct_by
 from encore.operators.joins import left_join
 from encore.operators.listening import distinct_plays, hour_of, play_runs
 from encore.operators.ordered import with_running_max
@@ -98,21 +99,26 @@ def track_feedback(events: DataFrame) -> DataFrame:
     stretches of 1,000 items.  Plays and reactions without a track make one more row.
     """
     fields = [name for name, _ in schemas.LOG_FIELDS]
-    rows = events.where(F.col("page").isin(PLAY_PAGE, *REACTIONS)).select(*fields).distinct()
-    place = ["sessionId", "itemInSession"]
+    place, one = ["sessionId", "itemInSession"], F.lit(1).cast("long").alias("n")
     first = F.min(F.struct(F.col("artist").isNull(), "artist", F.col("song").isNull(), "song"))
-    started = rows.where((F.col("page") == PLAY_PAGE) & F.col("sessionId").isNotNull()).groupBy(*place).agg(first.alias("track"))
-    plays = rows.where(F.col("page") == PLAY_PAGE).select("artist", "song", F.lit(PLAY_PAGE).alias("page"))
-
-    # A play comes after the reactions with its own number, which belong to an earlier one.
-    track = F.struct("track.artist", "track.song")
-    scanned = started.select(*place, F.lit(1).alias("order"), F.lit(None).cast("string").alias("page"), F.struct("itemInSession", track.alias("track")).alias("last"))
-    reactions = rows.where((F.col("page") != PLAY_PAGE) & F.col("sessionId").isNotNull()).select(*place, F.lit(0).alias("order"), "page", F.lit(None).cast(scanned.schema["last"].dataType).alias("last"))
-    credited = with_running_max(scanned.unionByName(reactions), ["sessionId"], ["itemInSession", "order"], F.floor(F.col("itemInSession") / 1000), F.col("last"), "since")
-    liked = credited.where(F.col("page").isNotNull()).select("since.track.artist", "since.track.song", "page")
-    lost = rows.where((F.col("page") != PLAY_PAGE) & F.col("sessionId").isNull()).select(*[F.lit(None).cast("string").alias(c) for c in ("artist", "song")], "page")
+    played = events.where(F.col("page") == PLAY_PAGE)
+    # Repeats of a play don't change which track comes first.
+    started = played.where(F.col("sessionId").isNotNull()).groupBy(*place).agg(first.alias("track"))
+    plays = distinct_by(played, fields, ["artist", "song"]).select("*", F.lit(PLAY_PAGE).alias("page"), one)
+    rows = distinct_by(events.where(F.col("page").isin(*REACTIONS)), fields, [*place, "page"])
+
+    # A play comes after the reactions with its own number, which belong to an earlier one.  The
+    # scan passes on numbers only; the track is looked up for the plays that had a reaction.
+    scanned = played.select(*place, F.lit(1).alias("order"), F.lit(None).cast("string").alias("page"), F.col("itemInSession").alias("last"))
+    reactions = rows.select(*place, F.lit(0).alias("order"), "page", F.lit(None).cast("long").alias("last"))
+    in_session = scanned.unionByName(reactions).where(F.col("sessionId").isNotNull())
+    credited = with_running_max(in_session, ["sessionId"], ["itemInSession", "order"], F.floor(F.col("itemInSession") / 1000), F.col("last"), "since")
+    found = credited.where(F.col("page").isNotNull()).groupBy("sessionId", F.col("since").alias("itemInSession"), "page").agg(F.count(F.lit(1)).alias("n"))
+    liked = found.join(started, place, "left").select("track.artist", "track.song", "page", "n")
+    lost = rows.where(F.col("sessionId").isNull()).select(*[F.lit(None).cast("string").alias(c) for c in ("artist", "song")], "page", one)
 
     known = F.col("artist").isNotNull() & F.col("song").isNotNull()
     named = [F.when(known, F.col(c)).alias(c) for c in ("artist", "song")]
-    return plays.union(liked).union(lost).select(*named, "page").groupBy("artist", "song").agg(
-        F.count_if(F.col("page") == PLAY_PAGE).alias("plays"), *[F.count_if(F.col("page") == page).alias(name) for page, name in REACTIONS.items()])
+    counted = {PLAY_PAGE: "plays", **REACTIONS}
+    return plays.union(liked).union(lost).select(*named, "page", "n").groupBy("artist", "song").agg(
+        *[F.sum(F.when(F.col("page") == page, F.col("n")).otherwise(0)).alias(name) for page, name in counted.items()])

@@ -134,6 +134,14 @@ def test_recap_groups_plays_by_digest(spark):
     assert [(r["plays"], r["minutes"]) for r in recap.collect()] == [(3, 3.0)]
 
 
+def test_feedback_groups_events_by_digest(spark):
+    row = play("1", 1, 0, 60.0, artist="A", song="S")
+    like = dict(play("1", 1, 5, None), page="Like", itemInSession=1)
+    feedback = listeners.track_feedback(log_of(spark, [row, row, like, like, dict(like, itemInSession=2), dict(like, itemInSession=0)]))
+    assert not groups_whole_events(feedback)
+    assert sorted((str(r["song"]), r["plays"], r["likes"]) for r in feedback.collect()) == [("None", 0, 1), ("S", 1, 2)]
+
+
 def hashed_first(df):
     """Whether rows without a repeat are known by their hash, and so left out of the grouping of whole rows."""
     return "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
