@@ -8,7 +8,7 @@ with one row per timestamped event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -19,6 +19,9 @@ from encore.operators.joins import DEFAULT_BROADCAST_BYTES, HOT_SHARE, fits_broa
 from encore.workspace import shared_root
 
 MATCH_PAIRS = [("artist", "artist_name"), ("song", "title"), ("length", "duration")]
+TRACK_PAIRS = [("__track1", "__key1"), ("__track2", "__key2")]
+#: About 1.5 million catalog records, which are small here: ids and the hashes of a track.
+MATCH_BROADCAST_BYTES = 2 * DEFAULT_BROADCAST_BYTES
 
 
 def songs(catalog: DataFrame) -> DataFrame:
@@ -66,29 +69,53 @@ def catalog_match_keys(catalog: DataFrame) -> DataFrame:
     ).select("artist_name", "title", "duration", "song_id", "artist_id")
 
 
-def _matched(events: DataFrame, records: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Events with ``__k``, the number of events in their millisecond, and with the catalog records that match them.
+def _track_key(artist: str, title: str, length: str, name: str) -> list[Column]:
+    """``name`` 1 and 2: hashes that together stand for a track, NULL where one of its three fields is.
+
+    They take 16 bytes in place of two texts, so that the joins hold and shuffle less.
+    """
+    known = F.col(artist).isNotNull() & F.col(title).isNotNull() & F.col(length).isNotNull()
+    hashes = F.xxhash64(artist, title, length), F.xxhash64(F.lit(1), length, title, artist)
+    return [F.when(known, h).alias(f"{name}{i}") for i, h in enumerate(hashes, 1)]
+
+
+def _timed_events(activity: DataFrame, *columns: str) -> DataFrame:
+    """Events with a ts: it, the ``columns`` and the key of the track played."""
+    return activity.where(F.col("ts").isNotNull()).select("ts", *columns, *_track_key("artist", "song", "length", "__track"))
+
+
+def _track_records(catalog: DataFrame) -> DataFrame:
+    """Ids of the catalog records usable for exact matching, with the key of their track."""
+    return catalog_match_keys(catalog).select(*_track_key("artist_name", "title", "duration", "__key"), "song_id", "artist_id")
+
+
+def _with_share(events: DataFrame, max_broadcast_bytes: int, *figures: Column) -> tuple[DataFrame, dict]:
+    """Events with ``__k``, the number of events in their millisecond, and the number of ``rows`` with further ``figures``.
 
-    One pass counts the milliseconds, and observes the hot keys of the match if that can't be a
-    broadcast.  Only shared milliseconds are
+    One pass counts the milliseconds and observes the figures.  Only shared milliseconds are
     kept in the lookup, and counts are combined on the map side, so that no task gathers a hot one.
     """
     shared_root(events.sparkSession)
-    records = records.checkpoint()
-    few_records = fits_broadcast(records, max_broadcast_bytes)
-    figures = [F.count(F.lit(1)).alias("rows")]
-    if not few_records:
-        figures.append(frequent_keys([l for l, _ in MATCH_PAIRS]).alias("frequent"))
     seen = Observation()
-    counts = events.observe(seen, *figures).groupBy("ts").count()
+    counts = events.observe(seen, F.count(F.lit(1)).alias("rows"), *figures).groupBy("ts").count()
     shared = counts.where(F.col("count") > 1).select(F.col("ts").alias("__ts"), F.col("count").alias("__k")).checkpoint()
     found = observed(seen, rows=0, frequent=None)
-    rows = int(found["rows"])
     small = fits_broadcast(shared, max_broadcast_bytes)
-    hot = [] if small else [r[0] for r in shared.where(F.col("__k") >= max(2, rows * HOT_SHARE)).select(F.xxhash64("__ts")).collect()]
+    least = max(2, int(found["rows"]) * HOT_SHARE)
+    hot = [] if small else [r[0] for r in shared.where(F.col("__k") >= least).select(F.xxhash64("__ts")).collect()]
     joined = left_join(events, shared, [("ts", "__ts")], broadcast=small, hot=hot)
-    counted = joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts")
-    return left_join(counted, records, MATCH_PAIRS, broadcast=few_records, hot=hot_among(found["frequent"], rows))
+    return joined.withColumn("__k", F.coalesce(F.col("__k"), F.lit(1))).drop("__ts"), found
+
+
+def _matched(events: DataFrame, records: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Events with ``__k``, the number of events in their millisecond, and with the catalog records that match them."""
+    shared_root(events.sparkSession)
+    records = records.checkpoint()
+    few_records = fits_broadcast(records, max_broadcast_bytes)
+    # The hot tracks are needed only if the match can't be a broadcast.
+    figures = [] if few_records else [frequent_keys([l for l, _ in TRACK_PAIRS]).alias("frequent")]
+    counted, found = _with_share(events, max_broadcast_bytes, *figures)
+    return left_join(counted, records, TRACK_PAIRS, broadcast=few_records, hot=hot_among(found.get("frequent"), int(found["rows"])))
 
 
 def songplays(
@@ -96,7 +123,7 @@ def songplays(
     catalog: DataFrame,
     tz: str = "UTC",
     one_per_event: bool = False,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_broadcast_bytes: int = MATCH_BROADCAST_BYTES,
 ) -> DataFrame:
     """Song-play fact with resolved song and artist ids and a unique positive id.
 
@@ -104,14 +131,12 @@ def songplays(
     share its millisecond, m catalog records match it exactly); with
     ``one_per_event`` it becomes one row holding one matching record's ids.
     """
-    events = activity.where(F.col("ts").isNotNull()).select(
-        "ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song", "length"
-    )
-    keys = catalog_match_keys(catalog)
+    events = _timed_events(activity, "userId", "level", "sessionId", "location", "userAgent")
+    records = _track_records(catalog)
     if one_per_event:
-        matched = left_join(events, one_row_per_key(keys, ["artist_name", "title", "duration"]), MATCH_PAIRS, max_broadcast_bytes)
+        matched = left_join(events, one_row_per_key(records, ["__key1", "__key2"]), TRACK_PAIRS, max_broadcast_bytes)
     else:
-        matched = _matched(events, keys, max_broadcast_bytes)
+        matched = _matched(events, records, max_broadcast_bytes)
         # The millisecond fan-out depends only on the event, so it is applied
         # after the catalog join instead of joining a time table.
         matched = matched.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__k").cast("int"))))
@@ -142,17 +167,15 @@ def id_audit(fact: DataFrame) -> DataFrame:
         F.coalesce(F.bool_and("positive"), F.lit(True)).alias("all_positive"))
 
 
-def fan_out_by_month(activity: DataFrame, catalog: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def fan_out_by_month(activity: DataFrame, catalog: DataFrame, max_broadcast_bytes: int = MATCH_BROADCAST_BYTES) -> DataFrame:
     """Why the song-play fact has more rows than the log, per UTC year and month.
 
     ``events`` are timed log rows and ``matched`` those with a catalog record.  ``time_extra`` rows
     come from events that share a millisecond, ``catalog_extra`` from events that match several
     records.
     """
-    match = [r for _, r in MATCH_PAIRS]
-    records = catalog_match_keys(catalog).groupBy(*match).agg(F.count(F.lit(1)).alias("__m"))
-    events = activity.where(F.col("ts").isNotNull()).select("ts", *[l for l, _ in MATCH_PAIRS])
-    matched = _matched(events, records, max_broadcast_bytes)
+    records = _track_records(catalog).groupBy(*[r for _, r in TRACK_PAIRS]).agg(F.count(F.lit(1)).alias("__m"))
+    matched = _matched(_timed_events(activity), records, max_broadcast_bytes)
     wall = calendar.wall_clock("ts")
     return matched.groupBy(F.year(wall).alias("year"), F.month(wall).alias("month")).agg(
         F.count(F.lit(1)).alias("events"), F.count("__m").alias("matched"), F.sum(F.col("__k") - 1).alias("time_extra"),

@@ -207,6 +207,15 @@ def test_a_month_without_events_loads_empty_tables(spark, catalog, activity, tmp
     assert counts == {"users": 0, "time": 0, "songplays": 0, "log_rows": 0}
 
 
+@pytest.mark.parametrize("one_per_event", [False, True])
+def test_long_titles_do_not_make_the_log_shuffle(spark, catalog, activity, one_per_event):
+    # Made-up titles of 5,000 letters: the catalog is above the limit, its ids are not.
+    long = lambda df, title: df.withColumn(title, F.rpad(title, 5000, "x"))
+    fact = star.songplays(long(activity, "song"), long(catalog, "title"), one_per_event=one_per_event, max_broadcast_bytes=2000)
+    assert "SortMergeJoin" not in fact._jdf.queryExecution().toString()
+    assert fact.where("song_id is not null").count() == (3 if one_per_event else 7)
+
+
 def test_id_audit_counts_distinct_ids_without_holding_them(spark):
     ids = [1, 2, 64, 64, 65, 2**33 + 1, 0, -5, None, None]
     audit = star.id_audit(spark.createDataFrame([(i,) for i in ids], "songplays_id long"))
