@@ -172,13 +172,18 @@ def fan_out_by_month(activity: DataFrame, catalog: DataFrame, max_broadcast_byte
 
     ``events`` are timed log rows and ``matched`` those with a catalog record.  ``time_extra`` rows
     come from events that share a millisecond, ``catalog_extra`` from events that match several
-    records.
+    records.  Events are added up per track and month before they meet the catalog.
     """
-    records = _track_records(catalog).groupBy(*[r for _, r in TRACK_PAIRS]).agg(F.count(F.lit(1)).alias("__m"))
-    matched = _matched(_timed_events(activity), records, max_broadcast_bytes)
+    tracks, keys = zip(*TRACK_PAIRS)
+    records = _track_records(catalog).groupBy(*keys).agg(F.count(F.lit(1)).alias("__m"))
+    events, _ = _with_share(_timed_events(activity), max_broadcast_bytes)
     wall = calendar.wall_clock("ts")
-    return matched.groupBy(F.year(wall).alias("year"), F.month(wall).alias("month")).agg(
-        F.count(F.lit(1)).alias("events"), F.count("__m").alias("matched"), F.sum(F.col("__k") - 1).alias("time_extra"),
+    played = events.groupBy(*tracks, F.year(wall).alias("year"), F.month(wall).alias("month")).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("__k").alias("__k"))
+    known = F.col("__m").isNotNull()
+    return left_join(played, records, TRACK_PAIRS, max_broadcast_bytes).groupBy("year", "month").agg(
+        F.sum("__n").alias("events"), F.sum(F.when(known, F.col("__n")).otherwise(0)).alias("matched"),
+        F.sum(F.col("__k") - F.col("__n")).alias("time_extra"),
         F.sum(F.col("__k") * (F.coalesce("__m", F.lit(1)) - 1)).alias("catalog_extra"))
 
 

@@ -207,6 +207,12 @@ def test_a_month_without_events_loads_empty_tables(spark, catalog, activity, tmp
     assert counts == {"users": 0, "time": 0, "songplays": 0, "log_rows": 0}
 
 
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_fan_out_by_month_explains_every_added_row(spark, catalog, activity, limit):
+    months = star.fan_out_by_month(activity, catalog, max_broadcast_bytes=limit)
+    assert sorted(rows_of(months)) == [(2018, 11, 4, 2, 2, 2), (2018, 12, 3, 1, 0, 0)]
+
+
 @pytest.mark.parametrize("one_per_event", [False, True])
 def test_long_titles_do_not_make_the_log_shuffle(spark, catalog, activity, one_per_event):
     # Made-up titles of 5,000 letters: the catalog is above the limit, its ids are not.
