@@ -160,3 +160,9 @@ def test_an_empty_catalog_replaces_the_stored_songs(spark, tmp_path):
     star_store.write_table(songs, str(tmp_path), "songs")
     assert star_store.write_table(songs.limit(0), str(tmp_path), "songs") == 0
     assert star_store.read_table(spark, str(tmp_path), "songs").count() == 0
+
+
+def test_many_small_folders_share_a_writer(spark):
+    folders = spark.range(20_000).select((F.col("id") % 50).alias("year"), F.col("id").cast("string").alias("artist_id"))
+    cores = spark.sparkContext.defaultParallelism
+    assert star_store._dealt_to_writers(folders, ["year", "artist_id"]).rdd.getNumPartitions() == max(10, min(cores, 50))
