@@ -56,6 +56,24 @@ def test_large_folders_are_shared_among_writers(spark, tmp_path, monkeypatch):
     assert len(files) > 2 and sum(pq.ParquetFile(f).metadata.num_rows for f in files) == 300
 
 
+def test_small_files_are_read_together(spark, tmp_path):
+    artists = ["", None, "a/b=c", "50%41", "é ü", "_x", "7"]
+    songs = spark.createDataFrame(
+        [(f"S{i}", "t" if i % 5 else None, artists[i % 7], None if i % 11 == 0 else i % 80, i / 8) for i in range(300)],
+        "song_id string, title string, artist_id string, year long, duration double")
+    assert star_store.write_table(songs, str(tmp_path), "songs") == 300
+    read = star_store.read_table(spark, str(tmp_path), "songs")
+    assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism  # not one for every few files
+    by_spark = spark.read.schema(schemas.STORED_SCHEMAS["songs"]).parquet(f"{tmp_path}/songs.parquet")
+    expected = songs.select("song_id", "title", "duration", F.col("year").cast("int"), F.when(F.col("artist_id") != "", F.col("artist_id")).alias("artist_id"))
+    assert read.columns == by_spark.columns
+    assert same_bag(rows_of(read), rows_of(by_spark)) and same_bag(rows_of(read), rows_of(expected))
+    star_store.write_table(songs, str(tmp_path), "songs", partition_by=["year"])
+    assert same_bag(rows_of(star_store.read_table(spark, str(tmp_path), "songs").drop("artist_id")), rows_of(expected.drop("artist_id")))
+    star_store.write_table(songs, str(tmp_path), "songs", partition_by=[])
+    assert star_store.read_table(spark, str(tmp_path), "songs").count() == 300
+
+
 # ------------------------------------------------------------------ landing batches
 
 @pytest.fixture(scope="module")
